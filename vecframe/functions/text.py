@@ -13,16 +13,16 @@ reason is only evaluated for lines that fail that check.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecframe.functions.vectors import is_finite
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # The same, plus the special values NaN and Infinity.
 NUMBER = rf"(?:{DECIMAL}|[+-]?NaN|[+-]?Infinity)"
 # One clustering output line; group 1 is the cluster, group 2 the numbers.
@@ -39,14 +39,6 @@ def _fields(line: Column) -> Column:
     )
 
 
-def _any(items: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, items)
-
-
-def _finite_all(values: Column, n: int) -> Column:
-    return reduce(lambda a, b: a & b, [is_finite(F.get(values, j)) for j in range(n)])
-
-
 def _reason(line: Column, numeric: Column, d: int) -> Column:
     """First rejection reason for the numeric fields of one line."""
     bad = F.exists(numeric, lambda f: ~f.rlike(f"^{NUMBER}$"))
@@ -60,51 +52,64 @@ def _reason(line: Column, numeric: Column, d: int) -> Column:
     )
 
 
-def parse_labeled_line(line: str | Column, d: int) -> Column:
-    """Struct ``(label int, features array<double>, reason string)``.
-
-    ``reason`` is null exactly when the line is valid: every field a decimal
-    number, ``d`` finite features after the label, and the label (field 0
-    truncated toward zero) a 32-bit integer.
+def _staged(lines: DataFrame, keep: Sequence[str], values: Column, shape: str, d: int, tag: Column | None,
+            numeric: Column, label: bool) -> DataFrame:
+    """Parse in three projections so the split values and the verdict are computed once."""
+    extra = [tag.alias("_tag")] if tag is not None else []
+    first = lines.select(*keep, "line", values.alias("_vals"),
+                         F.coalesce(F.col("line").rlike(shape), F.lit(False)).alias("_shape"), *extra)
+    n_vals = d + 1 if label else d
+    # One reference to the values per check: filters on the result are pushed
+    # below these projections, inlining each reference.
+    vals = F.col("_vals")
+    ok = F.col("_shape") & F.coalesce(
+        (F.size(vals) == n_vals) & F.forall(vals, lambda v: is_finite(v)), F.lit(False)
+    )
+    lab = F.get("_vals", 0).try_cast("int")
+    if label:
+        ok = ok & lab.isNotNull()
+    second = first.select(*keep, "line", "_vals", *(["_tag"] if tag is not None else []), ok.alias("_ok"))
+    slow = F.coalesce(_reason(F.col("line"), numeric, n_vals), F.lit("bad_number"))
+    outputs = []
+    if label:
+        outputs.append(F.when(F.col("_ok"), lab).alias("label"))
+        outputs.append(F.when(F.col("_ok"), F.slice("_vals", 2, d)).alias("features"))
+    else:
+        outputs.append(F.when(F.col("_ok"), F.col("_tag")).alias("tag"))
+        outputs.append(F.when(F.col("_ok"), F.col("_vals")).alias("features"))
+    outputs.append(F.when(F.col("_ok"), F.lit(None).cast("string")).otherwise(slow).alias("reason"))
+    return second.select(*keep, *outputs)
+
+
+def parse_labeled_lines(lines: DataFrame, d: int, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns plus ``label``, ``features`` and ``reason`` (null exactly when valid).
+
+    Valid: every field a decimal number, ``d`` finite features after the
+    label, and the label (field 0 truncated toward zero) a 32-bit integer.
     """
-    line = F.col(line) if isinstance(line, str) else line
-    shape = rf"^{WS}*{DECIMAL}{WS}*(?:,{WS}*{DECIMAL}{WS}*){{{d}}},*$"
+    line = F.col("line")
+    # Atomic groups: a field, once matched, is never re-split on failure.
+    shape = rf"^(?>{WS}*{DECIMAL}{WS}*)(?:,(?>{WS}*{DECIMAL}{WS}*)){{{d}}},*$"
     body = F.regexp_replace(F.regexp_replace(line, ",+$", ""), rf"^{WS}+|{WS}+$", "")
     values = F.split(body, rf"{WS}*,{WS}*", -1).try_cast("array<double>")
-    label = F.get(values, 0).try_cast("int")
-    fast_ok = F.coalesce(line.rlike(shape), F.lit(False)) & _finite_all(values, d + 1)
-    valid = fast_ok & label.isNotNull()
-    fields = _fields(line)
-    slow = F.coalesce(_reason(line, fields, d + 1), F.lit("bad_number"))
-    return F.struct(
-        F.when(valid, label).alias("label"),
-        F.when(valid, F.slice(values, 2, d)).alias("features"),
-        F.when(valid, F.lit(None).cast("string")).otherwise(slow).alias("reason"),
-    )
+    return _staged(lines, keep, values, shape, d, None, _fields(line), label=True)
 
 
-def parse_point_line(line: str | Column, d: int) -> Column:
-    """Struct ``(tag string, features array<double>, reason string)``.
+def parse_point_lines(lines: DataFrame, d: int, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns plus ``tag``, ``features`` and ``reason`` (null exactly when valid).
 
     Field 0 is a name that is never parsed; it is returned trimmed of
-    surrounding white space. ``reason`` is null exactly when ``d`` finite
-    decimal numbers follow it.
+    surrounding white space. Valid: ``d`` finite decimal numbers follow it.
     """
-    line = F.col(line) if isinstance(line, str) else line
-    shape = rf"^[^,]*(?:,{WS}*{DECIMAL}{WS}*){{{d}}},*$"
+    line = F.col("line")
+    shape = rf"^[^,]*(?:,(?>{WS}*{DECIMAL}{WS}*)){{{d}}},*$"
     body = F.regexp_replace(line, ",+$", "")
     tag = F.regexp_replace(F.regexp_extract(line, r"^([^,]*)", 1), rf"^{WS}+|{WS}+$", "")
     rest = F.regexp_replace(F.regexp_replace(body, r"^[^,]*,", ""), rf"^{WS}+|{WS}+$", "")
     values = F.split(rest, rf"{WS}*,{WS}*", -1).try_cast("array<double>")
-    valid = F.coalesce(line.rlike(shape), F.lit(False)) & _finite_all(values, d)
     fields = _fields(line)
     numeric = F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0)))
-    slow = F.coalesce(_reason(line, numeric, d), F.lit("bad_number"))
-    return F.struct(
-        F.when(valid, tag).alias("tag"),
-        F.when(valid, values).alias("features"),
-        F.when(valid, F.lit(None).cast("string")).otherwise(slow).alias("reason"),
-    )
+    return _staged(lines, keep, values, shape, d, tag, numeric, label=False)
 
 
 def parse_cluster_line(line: str | Column) -> Column:

@@ -39,6 +39,19 @@ def euclidean(a: Sequence[float], b: Sequence[float]) -> float:
     return math.sqrt(sum((x - y) * (x - y) for x, y in zip(a, b, strict=True)))
 
 
+# Above this many center coordinates, distances use one array expression per
+# center instead of unrolled arithmetic, which keeps plans small for wide data.
+UNROLL_LIMIT = 256
+
+
+def _sq_dist(center: Sequence[float], d: int, prefix: str, unroll: bool) -> Column:
+    if unroll:
+        return sq_dist_flat(center, prefix)
+    xs = F.array(*[F.col(f"{prefix}{j}") for j in range(d)])
+    diffs = F.zip_with(xs, F.lit([float(v) for v in center]), lambda a, b: (a - b) * (a - b))
+    return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
+
+
 def assign_nearest(
     flat: DataFrame, centers: Mapping[int, Sequence[float]], prefix: str = "x",
     cluster_col: str = "cluster", distance_col: str = "distance",
@@ -47,8 +60,10 @@ def assign_nearest(
     if not centers:
         raise ValueError("assign_nearest needs at least one center")
     ids = sorted(centers)
+    d = len(centers[ids[0]])
+    unroll = len(ids) * d <= UNROLL_LIMIT
     names = [f"_sq{i}" for i in range(len(ids))]
-    staged = flat.select("*", *[sq_dist_flat(centers[c], prefix).alias(n) for c, n in zip(ids, names)])
+    staged = flat.select("*", *[_sq_dist(centers[c], d, prefix, unroll).alias(n) for c, n in zip(ids, names)])
     sq = [F.col(n) for n in names]
     best = sq[0] if len(sq) == 1 else F.least(*sq)
     cluster = F.coalesce(*[F.when(s == best, F.lit(c)) for s, c in zip(sq, ids)], F.lit(None))
@@ -72,9 +87,11 @@ def collect_centers(means: DataFrame, d: int, prefix: str = "x", cluster_col: st
 
 
 def _own_center_sq(centers: Mapping[int, Sequence[float]], prefix: str, cluster_col: str) -> Column:
+    d = len(next(iter(centers.values())))
+    unroll = len(centers) * d <= UNROLL_LIMIT
     expr = None
     for c in sorted(centers):
-        branch = sq_dist_flat(centers[c], prefix)
+        branch = _sq_dist(centers[c], d, prefix, unroll)
         expr = (F.when(F.col(cluster_col) == c, branch) if expr is None
                 else expr.when(F.col(cluster_col) == c, branch))
     return expr

@@ -6,7 +6,7 @@ WITH base AS (
 ),
 checked AS (
   SELECT *, fields AS nums,
-         list_bool_and(list_transform(fields, lambda x: regexp_full_match(x, '[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?NaN|[+-]?Infinity'))) AS all_num,
+         list_bool_and(list_transform(fields, lambda x: regexp_full_match(x, '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?NaN|[+-]?Infinity'))) AS all_num,
          list_transform(fields, lambda x: TRY_CAST(x AS DOUBLE)) AS vals
   FROM base
 ),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecframe.functions.text import parse_cluster_line, parse_labeled_line, parse_point_line
+from vecframe.functions.text import parse_cluster_line, parse_labeled_lines, parse_point_lines
 
 LABELED_DIMS = 18
 POINT_DIMS = 8
@@ -18,14 +18,12 @@ POINT_DIMS = 8
 
 def parse_labeled(lines: DataFrame, d: int = LABELED_DIMS, keep: tuple[str, ...] = ("line_id", "file_name")) -> DataFrame:
     """``keep`` columns plus ``label``, ``features`` and ``reason`` (null when valid)."""
-    p = parse_labeled_line("line", d).alias("_p")
-    return lines.select(*keep, p).select(*keep, "_p.label", "_p.features", "_p.reason")
+    return parse_labeled_lines(lines, d, keep)
 
 
 def parse_points(lines: DataFrame, d: int = POINT_DIMS, keep: tuple[str, ...] = ("line_id", "file_name")) -> DataFrame:
     """``keep`` columns plus ``tag``, ``features`` and ``reason`` (null when valid)."""
-    p = parse_point_line("line", d).alias("_p")
-    return lines.select(*keep, p).select(*keep, "_p.tag", "_p.features", "_p.reason")
+    return parse_point_lines(lines, d, keep)
 
 
 def valid(parsed: DataFrame) -> DataFrame:
