@@ -122,6 +122,19 @@ def kmeans_from_saved_centers(spark: SparkSession, folder: str, out: str | None
     return _final_centers(spark, flat, fit)
 
 
+def kmeans_cost(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Within-cluster sum of squared distances of the final k-means assignment, per cluster.
+
+    The k-means objective: how tight each final cluster is, for comparing runs
+    and choosing k.
+    """
+    _, flat, fit = _kmeans(spark, folder, out, "kmeans-cost")
+    final = C.assign_nearest(flat, fit.centers)
+    return final.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("distance") * F.col("distance")).alias("sse")
+    )
+
+
 # --- k-medoids -------------------------------------------------------------
 
 def _kmedoids(spark, folder, out, job):
