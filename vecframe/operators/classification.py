@@ -13,7 +13,7 @@ The model is the sparse count table ``(label, dim, bin, n)``: at most
 ``classes * dims * bins`` rows whatever the data size. Scoring hashes the
 test rows by id once, explodes their bins, joins the model (broadcast after a
 row count; a shuffle join beyond it) and aggregates per id and label; the
-later per-id steps reuse the same partitioning, so there is one shuffle.
+later per-id steps reuse the same partitioning, so the test rows shuffle once.
 
 Logistic regression (on flat columns)
 -------------------------------------
@@ -101,20 +101,25 @@ def predict_votes(
     whether another class reached the same count.
     """
     keyed = test.select(id_col, bins).repartition(id_col)
-    cells = keyed.select(id_col, F.posexplode(bins).alias("dim", "bin"))
-    joined = cells.join(broadcast_if_small(model.votes), ["dim", "bin"])
+    # Outer explode and left join keep rows without any matching vote, so no
+    # join back to the test rows is needed: one shuffle of the test rows, then
+    # every step reuses their partitioning by id.
+    cells = keyed.select(id_col, F.posexplode_outer(bins).alias("dim", "bin"))
+    joined = cells.join(broadcast_if_small(model.votes), ["dim", "bin"], "left")
     per_class = joined.groupBy(id_col, "label").agg(F.sum("n").alias("votes"))
-    top = F.max("votes").over(Window.partitionBy(id_col))
-    ranked = per_class.withColumn("_top", top)
-    best = ranked.filter(F.col("votes") == F.col("_top")).groupBy(id_col).agg(
-        F.min("label").alias("_label"), F.max("votes").alias("_votes"), F.count(F.lit(1)).alias("_n_top")
+    ranked = per_class.withColumn("_top", F.max("votes").over(Window.partitionBy(id_col)))
+    at_top = F.col("votes") == F.col("_top")
+    best = ranked.groupBy(id_col).agg(
+        F.min(F.when(at_top, F.col("label"))).alias("_label"),
+        F.max("votes").alias("_votes"),
+        F.count(F.when(at_top, F.lit(1))).alias("_n_top"),
     )
     none_tied = F.lit(model.classes > 1)
-    return keyed.select(id_col).join(best, id_col, "left").select(
+    return best.select(
         id_col,
         F.coalesce("_label", F.lit(model.default_label)).cast("int").alias("prediction"),
         F.coalesce("_votes", F.lit(0)).cast("long").alias("votes"),
-        F.when(F.col("_n_top").isNull(), none_tied).otherwise(F.col("_n_top") > 1).alias("tied"),
+        F.when(F.col("_label").isNull(), none_tied).otherwise(F.col("_n_top") > 1).alias("tied"),
     )
 
 

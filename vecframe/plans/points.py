@@ -100,25 +100,32 @@ def kmeans_history(spark: SparkSession, folder: str, out: str | None = None) ->
     return C.history_frame(spark, fit.history)
 
 
-def kmeans_from_saved_centers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """K-means restarted from a saved center table; centers are saved after every step.
+def saved_centers(spark: SparkSession, path: str) -> C.Centers:
+    """Centers saved by :func:`kmeans_from_saved_centers` (or any ``(cluster, center)`` table)."""
+    rows = spark.read.parquet(path).select("cluster", "center").collect()
+    return {int(r["cluster"]): [float(v) for v in r["center"]] for r in rows}
 
-    Each step's centers land in ``<work>/centers/iteration=<t>``; starting a
-    new run from any of them continues the same sequence of centers.
+
+def kmeans_from_saved_centers(spark: SparkSession, folder: str, out: str | None = None,
+                              resume_from: str | None = None, done: int = 0) -> DataFrame:
+    """K-means that saves its centers after every step and can resume from a saved step.
+
+    Step ``t``'s centers land in ``<work>/centers/iteration=<t>``. Passing one
+    of those tables as ``resume_from`` with ``done=t`` continues for the
+    remaining ``max_iter - t`` steps and ends at the same centers as an
+    uninterrupted run. Without ``resume_from`` the run starts from the saved
+    ``start_centers`` table.
     """
-    holder: dict[str, object] = {}
+    work = work_dir(spark, "kmeans-resume", out)
 
     def save(it: int, centers: C.Centers) -> None:
-        work = holder["work"]
         C.centers_frame(spark, centers).write.mode("errorifexists").parquet(
-            work.sub(f"centers/iteration={it}")
+            work.sub(f"centers/iteration={it + done}")
         )
 
-    work = work_dir(spark, "kmeans-resume", out)
-    holder["work"] = work
     flat = valid_flat_points(spark, folder, work)
-    start = tables.start_centers(spark, folder)
-    fit = C.kmeans(flat, start, D, KMEANS_MAX_ITER, KMEANS_TOL, on_iteration=save)
+    start = saved_centers(spark, resume_from) if resume_from else tables.start_centers(spark, folder)
+    fit = C.kmeans(flat, start, D, KMEANS_MAX_ITER - done, KMEANS_TOL, on_iteration=save)
     return _final_centers(spark, flat, fit)
 
 
