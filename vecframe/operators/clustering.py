@@ -5,7 +5,8 @@ Points arrive as flat columns ``x0 .. x{d-1}`` (see
 vectors kept on the driver and inlined into each pass as literals, so:
 
 * assignment is a row-local projection: ``k * d`` multiply-adds in generated
-  code, no shuffle and no join;
+  code, no shuffle and no join (the expression is passed as SQL text, one
+  call into the JVM however wide the vectors);
 * the per-cluster mean is one aggregate with a map-side partial step; only
   ``k`` partial rows per task cross the network, whatever the cluster sizes;
 * the medoid step is a second aggregate of the same shape: the member with
@@ -30,7 +31,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecframe.functions.vectors import flat_names, sq_dist_flat
+from vecframe.functions.vectors import flat_names
 
 Centers = dict[int, list[float]]
 
@@ -39,17 +40,31 @@ def euclidean(a: Sequence[float], b: Sequence[float]) -> float:
     return math.sqrt(sum((x - y) * (x - y) for x, y in zip(a, b, strict=True)))
 
 
-# Above this many center coordinates, distances use one array expression per
-# center instead of unrolled arithmetic, which keeps plans small for wide data.
+def _double(v: float) -> str:
+    """A SQL double literal that reads back as exactly ``v``."""
+    if not math.isfinite(v):
+        raise ValueError(f"centers must be finite, got {v}")
+    return f"{float(v)!r}D"
+
+
+# Up to this many center coordinates (k * d), distances are unrolled
+# arithmetic that compiles to straight-line code; wider models use one array
+# expression per center, which keeps the generated code small.
 UNROLL_LIMIT = 256
 
 
-def _sq_dist(center: Sequence[float], d: int, prefix: str, unroll: bool) -> Column:
+def sq_dist_sql(center: Sequence[float], prefix: str = "x", unroll: bool = True) -> str:
+    """Squared distance to a constant center as SQL text, summed in dimension order.
+
+    The expression is handed to Spark as one string, so building it costs
+    one call into the JVM however wide the vectors are.
+    """
     if unroll:
-        return sq_dist_flat(center, prefix)
-    xs = F.array(*[F.col(f"{prefix}{j}") for j in range(d)])
-    diffs = F.zip_with(xs, F.lit([float(v) for v in center]), lambda a, b: (a - b) * (a - b))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
+        terms = [f"({prefix}{j} - {_double(c)}) * ({prefix}{j} - {_double(c)})" for j, c in enumerate(center)]
+        return " + ".join(terms)
+    xs = ", ".join(f"{prefix}{j}" for j in range(len(center)))
+    cs = ", ".join(_double(c) for c in center)
+    return f"aggregate(zip_with(array({xs}), array({cs}), (a, b) -> (a - b) * (a - b)), 0D, (acc, v) -> acc + v)"
 
 
 def assign_nearest(
@@ -60,15 +75,16 @@ def assign_nearest(
     if not centers:
         raise ValueError("assign_nearest needs at least one center")
     ids = sorted(centers)
-    d = len(centers[ids[0]])
-    unroll = len(ids) * d <= UNROLL_LIMIT
+    unroll = len(ids) * len(centers[ids[0]]) <= UNROLL_LIMIT
     names = [f"_sq{i}" for i in range(len(ids))]
-    staged = flat.select("*", *[_sq_dist(centers[c], d, prefix, unroll).alias(n) for c, n in zip(ids, names)])
-    sq = [F.col(n) for n in names]
-    best = sq[0] if len(sq) == 1 else F.least(*sq)
-    cluster = F.coalesce(*[F.when(s == best, F.lit(c)) for s, c in zip(sq, ids)], F.lit(None))
-    return staged.select(
-        *flat.columns, cluster.cast("int").alias(cluster_col), F.sqrt(best).alias(distance_col)
+    staged = flat.selectExpr(
+        "*", *[f"{sq_dist_sql(centers[c], prefix, unroll)} AS {n}" for c, n in zip(ids, names)]
+    )
+    best = names[0] if len(names) == 1 else f"least({', '.join(names)})"
+    cluster = "coalesce(" + ", ".join(f"CASE WHEN {n} = {best} THEN {int(c)} END" for n, c in zip(names, ids)) + ")"
+    return staged.selectExpr(
+        *[f"`{c}`" for c in flat.columns], f"CAST({cluster} AS INT) AS {cluster_col}",
+        f"sqrt({best}) AS {distance_col}",
     )
 
 
@@ -87,14 +103,11 @@ def collect_centers(means: DataFrame, d: int, prefix: str = "x", cluster_col: st
 
 
 def _own_center_sq(centers: Mapping[int, Sequence[float]], prefix: str, cluster_col: str) -> Column:
-    d = len(next(iter(centers.values())))
-    unroll = len(centers) * d <= UNROLL_LIMIT
-    expr = None
-    for c in sorted(centers):
-        branch = _sq_dist(centers[c], d, prefix, unroll)
-        expr = (F.when(F.col(cluster_col) == c, branch) if expr is None
-                else expr.when(F.col(cluster_col) == c, branch))
-    return expr
+    unroll = len(centers) * len(next(iter(centers.values()))) <= UNROLL_LIMIT
+    branches = " ".join(
+        f"WHEN {cluster_col} = {int(c)} THEN {sq_dist_sql(centers[c], prefix, unroll)}" for c in sorted(centers)
+    )
+    return F.expr(f"CASE {branches} END")
 
 
 def cluster_medoids(
