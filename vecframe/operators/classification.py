@@ -135,12 +135,24 @@ class LogisticFit:
         return len(self.history)
 
 
+def _double(v: float) -> str:
+    if not math.isfinite(v):
+        raise ValueError(f"weights must be finite, got {v}")
+    return f"{float(v)!r}D"
+
+
 def gradient_sums(flat: DataFrame, weights: Sequence[float], label: str = "label", prefix: str = "x") -> list[float]:
-    """``sum_rows x_j * (y - sigmoid(w . x))`` for each dimension ``j``."""
+    """``sum_rows x_j * (y - sigmoid(w . x))`` for each dimension ``j``.
+
+    The step is passed to Spark as SQL text (one call into the JVM per
+    projection), with the weights as exact double literals.
+    """
     d = len(weights)
-    residual = F.col(label).cast("double") - sigmoid(dot_flat(weights, prefix))
-    scored = flat.select(*flat_names(d, prefix), residual.alias("_r"))
-    row = scored.agg(*[F.sum(F.col(n) * F.col("_r")).alias(n) for n in flat_names(d, prefix)]).first()
+    names = flat_names(d, prefix)
+    margin = " + ".join(f"{n} * {_double(w)}" for n, w in zip(names, weights))
+    residual = f"CAST(`{label}` AS DOUBLE) - 1D / (1D + exp(-({margin})))"
+    scored = flat.selectExpr(*names, f"{residual} AS _r")
+    row = scored.selectExpr(*[f"sum({n} * _r) AS {n}" for n in names]).first()
     return [float(row[n]) if row[n] is not None else 0.0 for n in flat_names(d, prefix)]
 
 
