@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as that SQL run in DuckDB."""
+"""Each job with expected-result SQL returns the same rows as that SQL run in DuckDB."""
 
 import os
 
@@ -7,10 +7,10 @@ import pytest
 
 from frames import assert_same_rows
 from vecframe.plans import binned, events, points, shared, text
-from vecframe.plans.sql import reference_sql
+from vecframe.plans.sql import expected_sql
 
 MODULES = (binned, events, points, shared, text)
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 def job(name):
@@ -43,7 +43,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, folder, duck, name):
+def test_matches_expected_sql(spark, folder, duck, name):
     result = duck.execute(SQL[name])
     expected_cols = [d[0] for d in result.description]
     expected = result.fetchall()

@@ -59,8 +59,8 @@ def _staged(lines: DataFrame, keep: Sequence[str], values: Column, shape: str, d
     first = lines.select(*keep, "line", values.alias("_vals"),
                          F.coalesce(F.col("line").rlike(shape), F.lit(False)).alias("_shape"), *extra)
     n_vals = d + 1 if label else d
-    # One reference to the values per check: filters on the result are pushed
-    # below these projections, inlining each reference.
+    # Each check names the values once: filters on the result are pushed
+    # below these projections, inlining every use.
     vals = F.col("_vals")
     ok = F.col("_shape") & F.coalesce(
         (F.size(vals) == n_vals) & F.forall(vals, lambda v: is_finite(v)), F.lit(False)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some named jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some named jobs return.
 
 Each ``<name>.sql`` file computes the result of the job of the same name over
 the input tables registered as views under their table names. Tests compare
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     files = resources.files(__package__)
     return {
         f.name[: -len(".sql")]: f.read_text()
