@@ -48,11 +48,12 @@ def exact_ranks(
     follow ascending ``order_by``. With ``weight``, a row's rank is the sum of
     the weights of the rows strictly before it.
     """
-    spark = df.sparkSession
     keys = [*partition_by, *order_by]
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge adjacent ranges
+    # into one task; merged ranges stay in key order, so the offsets still hold.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     staged = (
-        df.repartitionByRange(n_parts, *keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
     )
