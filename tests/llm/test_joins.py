@@ -63,6 +63,7 @@ def texts():
 @pytest.mark.parametrize("bucket", [512, 8])
 def test_near_texts_match_all_pairs(spark, work, texts, monkeypatch, bucket):
     monkeypatch.setattr(jaccard_join, "BUCKET", bucket)  # small buckets: deeper paths and tiles
+    monkeypatch.setattr(jaccard_join, "FAMILY", bucket)
     docs = spark.createDataFrame([(i, t, "extra") for i, t in texts.items()], "doc_id long, text string, k1 string")
     got = {r["doc_id"]: (r["n_links"], r["group_id"]) for r in jaccard_join.near_texts(docs, work).collect()}
     assert got == grouped(list(texts), near_by_hand(texts))

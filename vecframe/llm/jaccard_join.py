@@ -29,8 +29,10 @@ TOKENS, SKETCH = 64, 256
 # Each node passes a set on to 2 / SIMILARITY children on average. A pair at the threshold then meets in
 # a run with a probability of at least 0.8 down to the third level, and misses all runs with 2e-6.
 RUNS, LEVELS, CHILDREN = 8, 3, 2 / SIMILARITY
-# Sets that are compared by brute force in one piece; a last-level node beyond is compared in tiles.
-BUCKET = 512
+# Sets whose sketches are compared by brute force in one piece; a last-level node beyond is compared in tiles.
+BUCKET = 4096
+# Texts of a family whose whole sets are compared in one piece; a larger family is compared in tiles.
+FAMILY = 512
 # A pair at the threshold agrees in 90% of the sketch's bits; 79.7% is five and a half standard deviations less.
 SKETCH_AGREES = int(0.797 * SKETCH)
 _SEEDS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
@@ -157,7 +159,8 @@ def _tiles(rows: DataFrame, keys: list[str], size: str, most: int) -> DataFrame:
         .withColumns({"i": F.least("_own", "_other"), "j": F.greatest("_own", "_other")})
         .withColumns({"first": F.col("_own") == F.col("i"), "second": F.col("_own") == F.col("j")})
         .drop("_parts", "_own", "_other")
-        .repartition(*keys, "i", "j").sortWithinPartitions(*keys, "i", "j", "doc_id")
+        # A fixed number of partitions: the work grows faster than the bytes by which they would be merged.
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "i", "j").sortWithinPartitions(*keys, "i", "j", "doc_id")
     )
 
 
@@ -209,7 +212,7 @@ def near_texts(docs: DataFrame, work: WorkDir) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(broadcast_if_small(members), "id")
     whole = texts.selectExpr("id as doc_id", "component", "size", "copies", "text").mapInPandas(
         read, "doc_id long, component long, size long, copies long, found binary").dropDuplicates(["doc_id"])
-    tiles = _tiles(whole, ["component"], "size", BUCKET)
+    tiles = _tiles(whole, ["component"], "size", FAMILY)
     exact = work.materialize(tiles.mapInPandas(_by_group(["component", "i", "j"], _similar_sets), "doc_id long, links long, other long"), "exact")
     links = exact.groupBy("doc_id").agg(F.sum("links").alias("links"))
     groups = connected(exact.select("doc_id", "other"), work)
