@@ -6,10 +6,10 @@ import duckdb
 import pytest
 
 from frames import assert_same_rows
-from vecframe.plans import binned, events, points, shared, text
+from vecframe.plans import binned, events, points, reports, shared, text
 from vecframe.plans.sql import expected_sql
 
-MODULES = (binned, events, points, shared, text)
+MODULES = (binned, events, points, reports, shared, text)
 SQL = expected_sql()
 
 

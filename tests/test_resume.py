@@ -1,6 +1,5 @@
 """K-means resumed from saved centers ends where an uninterrupted run ends."""
 
-import glob
 import os
 import tempfile
 
@@ -10,8 +9,6 @@ from vecframe.plans import points
 def test_resume_matches_uninterrupted_run(spark, sf001):
     out = tempfile.mkdtemp(prefix="vecframe-resume-")
     full = {r["cluster"]: (r["center"], r["n"]) for r in points.kmeans_from_saved_centers(spark, sf001, out=out).collect()}
-    saved = sorted(glob.glob(os.path.join(out, "vecframe", "kmeans-resume-*", "centers", "iteration=*")))
-    assert saved, "centers are saved after every iteration"
-    step = os.path.join(os.path.dirname(saved[0]), "iteration=1")
+    step = os.path.join(out, "centers", "iteration=1")
     resumed = points.kmeans_from_saved_centers(spark, sf001, resume_from=step, done=1).collect()
     assert {r["cluster"]: (r["center"], r["n"]) for r in resumed} == full

@@ -26,7 +26,7 @@ DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # The same, plus the special values NaN and Infinity.
 NUMBER = rf"(?:{DECIMAL}|[+-]?NaN|[+-]?Infinity)"
 # One clustering output line; group 1 is the cluster, group 2 the numbers.
-CLUSTER_LINE = rf"^\(([+-]?[0-9]+),\(\[({NUMBER}(?:,{NUMBER})*)\],1\)\)$"
+CLUSTER_LINE = rf"^\(([+-]?[0-9]+),\(\[({NUMBER}(?:,{NUMBER})*)\],1\)\)\z"
 
 WS = r"\s"
 

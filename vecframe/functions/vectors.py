@@ -107,7 +107,11 @@ def divide(features: str | Column, alpha: float) -> Column:
 
 
 def add(left: str | Column, right: str | Column | Sequence[float]) -> Column:
-    return F.zip_with(col_of(left), _as_array(right), lambda a, b: a + b)
+    """Sum element by element; vectors of different lengths fail the job, naming both lengths."""
+    a, b = col_of(left), _as_array(right)
+    lengths = F.format_string("can't add vectors of lengths %d and %d", F.size(a), F.size(b))
+    return F.when(F.size(a) == F.size(b), F.zip_with(a, b, lambda x, y: x + y)).when(
+        a.isNotNull() & b.isNotNull(), F.raise_error(lengths).cast("array<double>"))
 
 
 def subtract(left: str | Column, right: str | Column | Sequence[float]) -> Column:
@@ -130,14 +134,6 @@ def norm(features: str | Column) -> Column:
     return F.sqrt(sum_of_squares(features))
 
 
-def dot(left: str | Column, right: str | Column | Sequence[float]) -> Column:
-    return F.aggregate(
-        F.zip_with(col_of(left), _as_array(right), lambda a, b: a * b),
-        F.lit(0.0),
-        lambda acc, x: acc + x,
-    )
-
-
 def distance(left: str | Column, right: str | Column | Sequence[float]) -> Column:
     diffs = subtract(left, right)
     return F.sqrt(F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x * x))

@@ -91,6 +91,8 @@ def approx_fit_cuts(
         int(r[dim_col]): int(r["_n"])
         for r in cells.groupBy(dim_col).agg(F.count(F.lit(1)).alias("_n")).collect()
     }
+    if not totals:
+        raise ValueError("cut points need at least one value")
     _require_rows(totals, bins)
     accuracy = max(1, int(round(10.0 / eps)))
     by_n: dict[int, list[int]] = {}

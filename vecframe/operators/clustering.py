@@ -173,6 +173,8 @@ def kmedoids(
     for it in range(1, max_iter + 1):
         assigned = assign_nearest(flat, centers, prefix)
         means = collect_centers(cluster_means(assigned, d, prefix), d, prefix)
+        if not means:
+            raise ValueError("k-medoids needs at least one point")
         rows = cluster_medoids(assigned, means, id_col, d, prefix).collect()
         medoids = {int(r["cluster"]): [float(r[x]) for x in flat_names(d, prefix)] for r in rows}
         ids = {int(r["cluster"]): int(r["medoid_id"]) for r in rows}
@@ -193,24 +195,3 @@ def centers_frame(spark, centers: Mapping[int, Sequence[float]], center_col: str
 
 def history_frame(spark, history: Sequence[tuple[int, float, int]]) -> DataFrame:
     return spark.createDataFrame(list(history), "iteration int, diff double, clusters int")
-
-
-def center_shift(old: DataFrame, new: DataFrame, center_col: str = "center") -> DataFrame:
-    """Movement between two center tables matched by cluster number.
-
-    One row: ``sum_shift`` (sum of distances), ``mean_sqrt_shift`` (mean of
-    their square roots) and ``clusters`` (matched count).
-    """
-    moved = old.alias("o").join(new.alias("n"), "cluster").select(
-        F.sqrt(
-            F.aggregate(
-                F.zip_with(F.col(f"o.{center_col}"), F.col(f"n.{center_col}"), lambda a, b: (a - b) * (a - b)),
-                F.lit(0.0), lambda acc, x: acc + x,
-            )
-        ).alias("_dist")
-    )
-    return moved.agg(
-        F.coalesce(F.sum("_dist"), F.lit(0.0)).alias("sum_shift"),
-        F.avg(F.sqrt("_dist")).alias("mean_sqrt_shift"),
-        F.count(F.lit(1)).cast("int").alias("clusters"),
-    )

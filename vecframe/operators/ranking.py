@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vecframe.storage import WorkDir
+from vecframe.storage import WorkDir, broadcast_if_small
 
 _PID = "_rank_pid"
 _LOCAL = "_rank_local"
@@ -89,15 +89,8 @@ def exact_ranks(
     blocks = blocks.withColumn(
         "_start", F.coalesce(F.sum("_total").over(w), F.lit(0)).cast("long")
     ).select(_PID, *partition_by, (F.col("_start") - F.col("_base")).alias("_shift"))
-    # The block table has at most one row per (task range, group); adaptive
-    # execution broadcasts it once its measured size is small, else it shuffles.
-    ranked = table.join(blocks, [_PID, *partition_by])
+    # The block table has at most one row per (task range, group), so the ranked rows rarely move again.
+    ranked = table.join(broadcast_if_small(blocks), [_PID, *partition_by])
     return ranked.withColumn(rank_col, F.col(_LOCAL) + F.col("_shift")).drop(
         _PID, _LOCAL, _WEIGHT, "_shift"
     )
-
-
-def group_totals(df: DataFrame, partition_by: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Row count (or weight sum) per group, named ``n``."""
-    agg = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    return df.groupBy(*partition_by).agg(agg.cast("long").alias("n"))

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecframe.functions.vectors import flat_columns
+from vecframe.functions.vectors import finite_vector, flat_columns, flat_names
 from vecframe.operators.sampling import holdout_split
 from vecframe.sources import tables
 from vecframe.sources.tables import EVENT_DIMS, POINT_DIMS
@@ -14,7 +14,7 @@ from vecframe.storage import WorkDir
 
 
 def work_dir(spark: SparkSession, job: str, out: str | None) -> WorkDir:
-    return WorkDir(spark, job, base=out)
+    return WorkDir(spark, job, out)
 
 
 def events_with_split(spark: SparkSession, folder: str, work: WorkDir, every: int = 5) -> DataFrame:
@@ -43,11 +43,13 @@ def split_flat_events(spark: SparkSession, folder: str, work: WorkDir) -> tuple[
 
 def valid_flat_events(spark: SparkSession, folder: str, work: WorkDir,
                       keep: tuple[str, ...] = ("event_id", "label")) -> DataFrame:
-    events = tables.valid_events(spark, folder, tuple(dict.fromkeys((*keep, "event_id", "features"))))
-    return work.materialize(events.select(*keep, *flat_columns("features", EVENT_DIMS)), "events", persist=True)
+    raw = tables.table(spark, folder, "collisions").filter(tables.valid_event())
+    # Copies are dropped after the arrays are columns, which a hash aggregate can hold.
+    flat = tables.distinct_events(raw.select(*dict.fromkeys((*keep, "event_id")), *flat_columns("features", EVENT_DIMS)))
+    return work.materialize(flat.select(*keep, *flat_names(EVENT_DIMS)), "events", persist=True)
 
 
 def valid_flat_points(spark: SparkSession, folder: str, work: WorkDir) -> DataFrame:
-    points = tables.valid_points(spark, folder)
-    return work.materialize(points.select("point_id", *flat_columns("features", POINT_DIMS)), "points",
-                            persist=True)
+    raw = tables.table(spark, folder, "points").filter(finite_vector("features", POINT_DIMS))
+    flat = raw.select("point_id", *flat_columns("features", POINT_DIMS)).dropDuplicates(["point_id"])
+    return work.materialize(flat, "points", persist=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vecframe.functions import vectors as V
 from vecframe.functions.hashing import in_sample
+from vecframe.operators.sampling import holdout_split as split_by_position
 from vecframe.operators import binning, classification, metrics
 from vecframe.operators.ranking import exact_ranks
 from vecframe.operators.vectors import check_dimensions as _check_dimensions
@@ -30,7 +31,8 @@ ETA, LAM, TOL, MAX_ITER = 2e-6, 0.01, 0.075, 100
 def holdout_split(spark: SparkSession, folder: str, every: int = 5, out: str | None = None) -> DataFrame:
     """Every distinct event, valid or not, with ``split`` test/train by id position."""
     work = work_dir(spark, "holdout-split", out)
-    return events_with_split(spark, folder, work, every).select("event_id", "split")
+    ids = tables.table(spark, folder, "collisions").select("event_id").distinct()
+    return split_by_position(ids, "event_id", work, every).select("event_id", "split")
 
 
 def sample_fraction(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:

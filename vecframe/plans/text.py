@@ -15,7 +15,7 @@ from vecframe.functions import vectors as V
 from vecframe.functions.hashing import in_sample
 from vecframe.operators import binning, classification, clustering as C, metrics
 from vecframe.operators.sampling import holdout_split, sample_k
-from vecframe.operators.vectors import unpivot_features
+from vecframe.operators.vectors import require_single_length, unpivot_features
 from vecframe.plans.common import work_dir
 from vecframe.sources import tables, text_lines
 from vecframe.sources.sinks import cluster_text, read_binned_sets, write_binned_sets, write_lines
@@ -81,7 +81,8 @@ def cluster_plot_points(spark: SparkSession, folder: str, limit: int = PLOT_LINE
 
 # --- splitting raw files ------------------------------------------------------
 
-def _split_lines(spark: SparkSession, folder: str, work: WorkDir, every: int = 5) -> DataFrame:
+def split_lines(spark: SparkSession, folder: str, work: WorkDir, every: int = 5) -> DataFrame:
+    """Every raw labeled line with its split by position."""
     lines = tables.table(spark, folder, "collision_lines")
     return holdout_split(lines, "line_id", work, every)
 
@@ -89,7 +90,7 @@ def _split_lines(spark: SparkSession, folder: str, work: WorkDir, every: int = 5
 def split_holdout_files(spark: SparkSession, folder: str, every: int = 5, out: str | None = None) -> DataFrame:
     """Every raw labeled line with test/train by position; both sets written as text folders."""
     work = work_dir(spark, "split-holdout-files", out)
-    split = _split_lines(spark, folder, work, every).select("line_id", "split", "line")
+    split = split_lines(spark, folder, work, every).select("line_id", "split", "line")
     for part in ("test", "train"):
         write_lines(split.filter(F.col("split") == part), work.sub(f"{part}_lines"))
     return split
@@ -97,7 +98,7 @@ def split_holdout_files(spark: SparkSession, folder: str, every: int = 5, out: s
 
 def _discretized(spark, folder, work, bins=64, fraction=0.1, seed=42) -> DataFrame:
     """Binned valid lines of both splits; rejected lines are written to a quarantine."""
-    parsed = text_lines.parse_labeled(_split_lines(spark, folder, work), keep=("line_id", "file_name", "split"))
+    parsed = text_lines.parse_labeled(split_lines(spark, folder, work), keep=("line_id", "file_name", "split"))
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     text_lines.rejected(parsed).write.mode("errorifexists").parquet(work.sub("quarantine"))
     good = text_lines.valid(parsed).select("line_id", "split", "label", "features")
@@ -128,6 +129,30 @@ def discretize_then_naive_bayes(spark: SparkSession, folder: str, out: str | Non
     return metrics.accuracy(predicted)
 
 
+def _fit_lines(spark, folder, work, eta, lam, tol, max_iter):
+    """Fit on the raw train lines; returns the fit and all valid lines as columns.
+
+    Rejected lines are written to a quarantine, the weights and deltas of every iteration to a history table.
+    """
+    parsed = text_lines.parse_labeled(split_lines(spark, folder, work), keep=("line_id", "file_name", "split"))
+    parsed = work.materialize(parsed, "parsed")
+    text_lines.rejected(parsed).write.mode("errorifexists").parquet(work.sub("quarantine"))
+    good = text_lines.valid(parsed).filter(F.col("label").isin(0, 1))
+    if (found := require_single_length(good)) != LD:
+        raise ValueError(f"the fit needs {LD} features, found vectors of length {found}")
+    flat = good.select("split", "label", *V.flat_columns("features", LD)).persist(StorageLevel.MEMORY_AND_DISK)
+    fit = classification.logistic_fit(flat.filter(F.col("split") == "train"), LD, eta, lam, tol, max_iter)
+    classification.history_frame(spark, fit).write.mode("errorifexists").parquet(work.sub("history"))
+    return fit, flat
+
+
+def logistic_history_lines(spark: SparkSession, folder: str, eta: float = 2e-6, lam: float = 0.01,
+                           tol: float = 0.075, max_iter: int = 100, out: str | None = None) -> DataFrame:
+    """Weights and relative step size after every iteration of the fit on the raw train lines."""
+    fit, _ = _fit_lines(spark, folder, work_dir(spark, "logistic-history-lines", out), eta, lam, tol, max_iter)
+    return classification.history_frame(spark, fit)
+
+
 def logistic_regression_accuracy(spark: SparkSession, folder: str, eta: float = 2e-6, lam: float = 0.01,
                                  tol: float = 0.075, max_iter: int = 100, out: str | None = None) -> DataFrame:
     """Fit on the raw train lines, score the raw test lines: ``(iterations, correct, total, accuracy)``.
@@ -136,15 +161,8 @@ def logistic_regression_accuracy(spark: SparkSession, folder: str, eta: float =
     and deltas to a history table.
     """
     work = work_dir(spark, "logistic-regression", out)
-    parsed = text_lines.parse_labeled(_split_lines(spark, folder, work), keep=("line_id", "file_name", "split"))
-    parsed.filter(F.col("reason").isNotNull()).select("line_id", "file_name", "reason").write.mode(
-        "errorifexists"
-    ).parquet(work.sub("quarantine"))
-    good = text_lines.valid(parsed).filter(F.col("label").isin(0, 1))
-    flat = good.select("split", "label", *V.flat_columns("features", LD)).persist(StorageLevel.MEMORY_AND_DISK)
-    train, test = flat.filter(F.col("split") == "train"), flat.filter(F.col("split") == "test")
-    fit = classification.logistic_fit(train, LD, eta, lam, tol, max_iter)
-    classification.history_frame(spark, fit).write.mode("errorifexists").parquet(work.sub("history"))
+    fit, flat = _fit_lines(spark, folder, work, eta, lam, tol, max_iter)
+    test = flat.filter(F.col("split") == "test")
     scored = classification.logistic_predict(test, fit.weights)
     return metrics.accuracy(scored).select(
         F.lit(fit.iterations).cast("int").alias("iterations"), "correct", "total", "accuracy"

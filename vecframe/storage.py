@@ -41,15 +41,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 class WorkDir:
-    """A fresh folder for one job's intermediate tables and outputs."""
+    """Where one job keeps its intermediate tables and its outputs.
 
-    def __init__(self, spark: SparkSession, job: str, base: str | None = None):
+    Intermediate tables go to a fresh folder under the shared checkpoint folder.
+    Outputs go to exactly ``out``, so a second run into the same place fails; without
+    ``out`` they go to the fresh folder too.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, out: str | None = None):
         self.spark = spark
-        root = base if base is not None else checkpoint_root(spark)
-        self.path = f"{root.rstrip('/')}/vecframe/{job}-{uuid.uuid4().hex[:12]}"
+        self.path = f"{checkpoint_root(spark).rstrip('/')}/vecframe/{job}-{uuid.uuid4().hex[:12]}"
+        self.out = self.path if out is None else out.rstrip("/")
+        self._written: dict[int, tuple[DataFrame, str]] = {}
 
     def sub(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        """The place of an output."""
+        return f"{self.out}/{name}"
 
     def materialize(self, df: DataFrame, name: str, persist: bool = False) -> DataFrame:
         """Write ``df`` as Parquet and return the table read back.
@@ -57,13 +64,22 @@ class WorkDir:
         The read-back table has a lineage of one scan, so recomputing a lost
         partition never repeats the shuffles that built it.
         """
-        path = self.sub(f"{name}-{uuid.uuid4().hex[:8]}")
+        path = f"{self.path}/{name}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         out = self.spark.read.parquet(path)
         if persist:
             out = out.persist(StorageLevel.MEMORY_AND_DISK)
+        self._written[id(out)] = (out, path)
         return out
 
+    def discard(self, df: DataFrame) -> None:
+        """Delete a table that :meth:`materialize` returned and that nothing reads any more."""
+        written, path = self._written.pop(id(df), (None, None))
+        if written is not None:
+            written.unpersist()
+            place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(place, True)
+
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after counting the rows; larger tables shuffle."""

@@ -14,10 +14,10 @@ Outputs and their exactly-once guarantees:
   latest row per group. A replayed batch rewrites identical rows, so the
   latest value per group is unchanged.
 
-Redelivered copies are dropped by streaming de-duplication. Where copies may
-arrive any time later, the seen-id state is kept for good (a RocksDB state
-store suits large id sets); where copies share an event time, a watermark
-bounds the state.
+Redelivered copies are dropped by streaming de-duplication. Copies and late
+events may arrive any time later, in any order, and none may be lost, so the ids
+seen are kept for good. That state lives on disk: unless the session names
+another state store, the jobs set RocksDB.
 """
 
 from __future__ import annotations
@@ -35,13 +35,14 @@ from vecframe.operators.clustering import assign_nearest
 from vecframe.sources import tables, text_lines
 
 MICROS_PER_DAY = 86_400_000_000
-# How late an event may arrive after its event time and still count in its day.
-LATE_ARRIVAL = "21 days"
-# Delivery copies share their arrival time, so a short watermark suffices.
-COPY_WINDOW = "1 hour"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _source(spark: SparkSession, path: str, schema: T.StructType, max_files: int) -> DataFrame:
+    if spark.conf.get(STATE_STORE, IN_MEMORY) == IN_MEMORY:
+        spark.conf.set(STATE_STORE, ON_DISK)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
@@ -132,13 +133,9 @@ def daily_class_counts(
     """Running count of valid distinct events per UTC day of event time and label."""
     stream = _source(spark, source, schema, max_files)
     valid = stream.filter(tables.valid_event(d=d)).select("event_id", "label", "recorded_at")
-    timed = valid.withWatermark("recorded_at", LATE_ARRIVAL)
-    first = timed.dropDuplicates(["event_id", "recorded_at"])
-    counts = first.groupBy(F.window("recorded_at", "1 day").alias("w"), "label").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    out = counts.select(utc_day(F.col("w.start")).alias("day"), "label", "n")
-    return _upsert_sink(out, sink, checkpoint)
+    first = valid.dropDuplicates(["event_id"])
+    counts = first.groupBy(utc_day(F.col("recorded_at")).alias("day"), "label").agg(F.count(F.lit(1)).alias("n"))
+    return _upsert_sink(counts, sink, checkpoint)
 
 
 def read_daily_class_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -155,8 +152,8 @@ def run_feature_sums(
     a run with a large share of the events does not concentrate work.
     """
     stream = _source(spark, source, schema, max_files)
-    valid = stream.filter(tables.valid_event(d=d)).select("event_id", "run_id", "features", "loaded_at")
-    first = valid.withWatermark("loaded_at", COPY_WINDOW).dropDuplicates(["event_id", "loaded_at"])
+    valid = stream.filter(tables.valid_event(d=d)).select("event_id", "run_id", "features")
+    first = valid.dropDuplicates(["event_id"])
     flat = first.select("run_id", *flat_columns("features", d))
     sums = flat.groupBy("run_id").agg(
         *[F.sum(n).alias(n) for n in flat_names(d)], F.count(F.lit(1)).alias("n")
