@@ -28,7 +28,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int) -
     rows = (
         docs.select("doc_id", "text")
         .filter(F.col("text").isNotNull() & (F.length("text") <= MAX_TRAINING_CHARS))
-        .join(known, "doc_id")
+        .join(F.broadcast(known), "doc_id")  # ids of the sample alone, so the texts aren't shuffled
         .toArrow()
         .sort_by([("doc_id", "ascending"), ("text", "ascending")])
     )
