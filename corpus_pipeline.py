@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from vecframe.llm import jaccard_join, packing, quality, toxicity
 from vecframe.llm.queries import QUALITY_FROM, SEQUENCE_BYTES, TOXIC_FROM
 from vecframe.sources.tables import table
-from vecframe.storage import WorkDir
+from vecframe.storage import WorkDir, broadcast_if_small
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, null ids included, whose id is not among the rejected ones."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents, null ids included, whose id is not among the rejected ones.
+
+    The rejected ids are written first: while they are few enough to be sent to every task, the texts stay where they are.
+    """
+    ids = WorkDir(docs.sparkSession, "corpus").materialize(rejected.select("doc_id").distinct(), "rejected")
+    return docs.join(broadcast_if_small(ids), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
