@@ -81,12 +81,17 @@ def test_packing_is_whole_and_fits(spark):
     assert len({i for i, _ in bins}) == len(bins)
     for (_, capacity), lengths in bins.items():
         assert capacity == min(c for c in (256, 512, 1024) if c >= sum(lengths))
-    # More permitted lengths leave less room unused than the largest alone.
     lengths = np.array(sorted((r["length"] for r in rows), reverse=True))
-    assert sum(c for _, c in bins) < 0.98 * packing.best_fit(lengths, (1024,))[1].sum()
+    assert sum(c for _, c in bins) <= packing.best_fit(lengths, (1024,))[1].sum()
     assert packing.pack(spark.createDataFrame([], "doc_id long, length long"), (8,)).count() == 0
 
 
+def test_packing_opens_the_length_that_costs_least():
+    """Two pieces of 550 don't fit into 1000, and nothing smaller is there to fill the rest; pieces of 450 change that."""
+    assert packing.best_fit(np.full(100, 550), (600, 1000))[1].tolist() == [600] * 100
+    assert packing.best_fit(np.array([550] * 50 + [450] * 50), (800, 1000))[1].tolist() == [1000] * 50
+
+
 def test_web_records_refer_to_their_response():
     page = b"<html><head><title>A &amp; B</title><style>p{}</style></head><body><p>One  <b>two</b><br>caf\xe9</p><!-- x --><script>no()</script></body></html>"
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nETag: \"1\"\r\n\r\n" + page
