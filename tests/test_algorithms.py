@@ -155,11 +155,13 @@ def test_vote_counts_are_additive_and_keep_unseen_rows(spark):
     for r in like:
         sums[(r["label"], r["dim"])] = sums.get((r["label"], r["dim"]), 0) + r["likelihood"]
     assert all(math.isclose(v, 1.0) for v in sums.values())
-    test = spark.createDataFrame([(1, [0, 1]), (2, [1, 1]), (3, [2, 2])], "event_id long, bins array<int>")
-    model = classification.fit_votes(train)
-    got = {r["event_id"]: (r["prediction"], r["votes"], r["tied"])
-           for r in classification.predict_votes(model, test, "event_id").collect()}
-    assert got == {1: (0, 4, False), 2: (1, 3, False), 3: (0, 0, True)}
+    test = spark.createDataFrame([(1, [0, 1]), (2, [1, 1]), (3, [2, 2]), (4, None), (5, [0, 0, 9])], "event_id long, bins array<int>")
+    for inline in (classification.INLINE_COUNTS, 1):  # scored in place, and by a join with the model
+        model = classification.fit_votes(train, inline=inline)
+        assert (model.counts is None) == (inline == 1)
+        got = {r["event_id"]: (r["prediction"], r["votes"], r["tied"])
+               for r in classification.predict_votes(model, test, "event_id").collect()}
+        assert got == {1: (0, 4, False), 2: (1, 3, False), 3: (0, 0, True), 4: (0, 0, True), 5: (0, 8, False)}
 
 
 def test_logistic_golden_steps_and_zero_margin(spark):

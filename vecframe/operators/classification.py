@@ -10,10 +10,9 @@ therefore compare whole vote counts ``sum_j n_cjb``: the most votes wins, the
 lowest label breaks ties, and a row with no votes gets the lowest train label.
 
 The model is the sparse count table ``(label, dim, bin, n)``: at most
-``classes * dims * bins`` rows whatever the data size. Scoring hashes the
-test rows by id once, explodes their bins, joins the model (broadcast after a
-row count; a shuffle join beyond it) and aggregates per id and label; the
-later per-id steps reuse the same partitioning, so the test rows shuffle once.
+``classes * dims * bins`` rows whatever the data size. Its counts become part of
+the query, so every test row is scored where it is, without a shuffle. A model too
+large for that is joined to the exploded bins instead, with equal results.
 
 Logistic regression (on flat columns)
 -------------------------------------
@@ -76,50 +75,96 @@ def training_profile(train: DataFrame, label: str = "label", bins: str = "bins")
     )
 
 
+# Largest number of counts, empty bins included, that becomes part of a query.
+INLINE_COUNTS = 50_000
+
+
 @dataclass(frozen=True)
 class VoteModel:
-    """Sparse vote counts plus the lowest train label (the no-vote default)."""
+    """Sparse vote counts plus the lowest train label (the no-vote default).
+
+    ``counts`` holds per label one list of counts for each dimension, indexed by bin; None for
+    a model of more than ``INLINE_COUNTS`` counts or with negative bins.
+    """
 
     votes: DataFrame
     default_label: int
     classes: int
+    counts: dict[int, list[list[int]]] | None
 
 
-def fit_votes(train: DataFrame, label: str = "label", bins: str = "bins") -> VoteModel:
+def fit_votes(train: DataFrame, label: str = "label", bins: str = "bins", inline: int = INLINE_COUNTS) -> VoteModel:
     labels = train.groupBy(label).count().agg(F.min(label).alias("lo"), F.count(F.lit(1)).alias("c")).first()
     if labels is None or labels["lo"] is None:
         raise ValueError("the vote-count classifier needs at least one train row")
-    return VoteModel(vote_table(train, label, bins), int(labels["lo"]), int(labels["c"]))
+    votes = vote_table(train, label, bins)
+    found = votes.filter("label is not null and bin is not null").limit(inline + 1).collect()
+    return VoteModel(votes, int(labels["lo"]), int(labels["c"]), _dense_counts(found, inline))
+
+
+def _dense_counts(votes: list, most: int) -> dict[int, list[list[int]]] | None:
+    if len(votes) > most:
+        return None
+    labels = sorted({v["label"] for v in votes})
+    dims, width = (1 + max((v[c] for v in votes), default=-1) for c in ("dim", "bin"))
+    if len(labels) * dims * width > most or any(v["bin"] < 0 for v in votes):
+        return None
+    counts = {c: [[0] * width for _ in range(dims)] for c in labels}
+    for v in votes:
+        counts[v["label"]][v["dim"]][v["bin"]] = v["n"]
+    return counts
+
+
+def _votes_sql(counts: list[list[int]], bins: str) -> str:
+    """A row's votes for one class: the sum of the counts that its bins point to."""
+    table = ", ".join(f"array({', '.join(f'{n}L' for n in of_dim)})" for of_dim in counts)
+    return (f"coalesce(aggregate(zip_with({bins}, array({table}), (b, n) -> if(b < 0, 0L, coalesce(get(n, b), 0L))), "
+            "0L, (total, n) -> total + coalesce(n, 0L)), 0L)")
 
 
 def predict_votes(
-    model: VoteModel, test: DataFrame, id_col: str, bins: str = "bins"
+    model: VoteModel, test: DataFrame, id_col: str, bins: str = "bins", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """``(id, prediction, votes, tied)`` for every test row.
+    """``(id, *keep, prediction, votes, tied)`` for every test row.
 
     ``votes`` is the winning count (0 when nothing matched) and ``tied`` says
     whether another class reached the same count.
     """
-    keyed = test.select(id_col, bins).repartition(id_col)
-    # Outer explode and left join keep rows without any matching vote, so no
-    # join back to the test rows is needed: one shuffle of the test rows, then
-    # every step reuses their partitioning by id.
-    cells = keyed.select(id_col, F.posexplode_outer(bins).alias("dim", "bin"))
-    joined = cells.join(broadcast_if_small(model.votes), ["dim", "bin"], "left")
-    per_class = joined.groupBy(id_col, "label").agg(F.sum("n").alias("votes"))
-    ranked = per_class.withColumn("_top", F.max("votes").over(Window.partitionBy(id_col)))
+    if model.counts is None:
+        return _predict_by_join(model, test, [id_col, *keep], bins)
+    names = {c: f"_votes{i}" for i, c in enumerate(sorted(model.counts))}
+    scored = test.select(id_col, *keep, *[F.expr(_votes_sql(model.counts[c], bins)).alias(n) for c, n in names.items()])
+    scored = scored.withColumn("_top", F.array_max(F.array(F.lit(0).cast("long"), *names.values())))
+    at_top = [F.when(F.col(n) == F.col("_top"), F.lit(c)) for c, n in names.items()]
+    reached = F.size(F.array_compact(F.array(*at_top))) if at_top else F.lit(0)
+    none = F.col("_top") == 0
+    return scored.select(
+        id_col, *keep,
+        F.when(none, F.lit(model.default_label)).otherwise(F.coalesce(*at_top, F.lit(None))).cast("int").alias("prediction"),
+        F.col("_top").alias("votes"),
+        F.when(none, F.lit(model.classes > 1)).otherwise(reached > 1).alias("tied"),
+    )
+
+
+def _predict_by_join(model: VoteModel, test: DataFrame, keys: list[str], bins: str) -> DataFrame:
+    """The same for a large model: one shuffle of the test rows by id, whose partitioning every step reuses."""
+    keyed = test.select(*keys, bins).repartition(keys[0])
+    # Outer explode and left join keep rows without any matching vote.
+    cells = keyed.select(*keys, F.posexplode_outer(bins).alias("dim", "bin"))
+    votes = model.votes.withColumnRenamed("label", "_class")
+    per_class = cells.join(broadcast_if_small(votes), ["dim", "bin"], "left").groupBy(*keys, "_class").agg(F.sum("n").alias("votes"))
+    ranked = per_class.withColumn("_top", F.max("votes").over(Window.partitionBy(*keys)))
     at_top = F.col("votes") == F.col("_top")
-    best = ranked.groupBy(id_col).agg(
-        F.min(F.when(at_top, F.col("label"))).alias("_label"),
+    best = ranked.groupBy(*keys).agg(
+        F.min(F.when(at_top, F.col("_class"))).alias("_label"),
         F.max("votes").alias("_votes"),
         F.count(F.when(at_top, F.lit(1))).alias("_n_top"),
     )
-    none_tied = F.lit(model.classes > 1)
     return best.select(
-        id_col,
+        *keys,
         F.coalesce("_label", F.lit(model.default_label)).cast("int").alias("prediction"),
         F.coalesce("_votes", F.lit(0)).cast("long").alias("votes"),
-        F.when(F.col("_label").isNull(), none_tied).otherwise(F.col("_n_top") > 1).alias("tied"),
+        F.when(F.col("_label").isNull(), F.lit(model.classes > 1)).otherwise(F.col("_n_top") > 1).alias("tied"),
     )
 
 

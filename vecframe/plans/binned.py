@@ -42,9 +42,7 @@ def naive_bayes_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy of the vote-count classifier."""
     train, test = tables.binned_sets(spark, folder)
     model = classification.fit_votes(train)
-    predicted = classification.predict_votes(model, test, "event_id").join(
-        test.select("event_id", "label"), "event_id"
-    )
+    predicted = classification.predict_votes(model, test, "event_id", keep=["label"])
     return metrics.accuracy(predicted)
 
 

@@ -16,10 +16,11 @@ from vecframe.operators.sampling import holdout_split as split_by_position
 from vecframe.operators import binning, classification, metrics
 from vecframe.operators.ranking import exact_ranks
 from vecframe.operators.vectors import check_dimensions as _check_dimensions
-from vecframe.operators.vectors import mean_vectors, sum_vectors as _sum_vectors, unpivot_features as _unpivot
-from vecframe.plans.common import events_with_split, split_flat_events, valid_flat_events, work_dir
+from vecframe.operators.vectors import mean_vectors, require_single_length, sum_vectors as _sum_vectors, unpivot_features as _unpivot
+from vecframe.plans.common import events_with_split, flat_events, split_flat_events, valid_flat_events, work_dir
 from vecframe.sources import tables
 from vecframe.sources.tables import EVENT_DIMS
+from vecframe.storage import WorkDir
 
 D = EVENT_DIMS
 # Defaults of the logistic fit: step size, penalty, stopping tolerance, step cap.
@@ -222,24 +223,43 @@ def saved_model_accuracy(spark: SparkSession, folder: str, out: str | None = Non
     return metrics.accuracy(classification.logistic_predict(flat, w))
 
 
-def compare_classifiers(spark: SparkSession, folder: str, bins: int = 64, out: str | None = None) -> DataFrame:
-    """Logistic (raw features) and vote-count (64 bins) accuracy on one held-out split."""
-    work = work_dir(spark, "compare-classifiers", out)
-    train, test = split_flat_events(spark, folder, work)
+def _accuracies(train: DataFrame, test: DataFrame, work: WorkDir, bins: int) -> DataFrame:
+    """Accuracy of both classifiers, fitted on the flat train events: ``(model, correct, total, accuracy)``."""
     fit = classification.logistic_fit(train, D, ETA, LAM, TOL, MAX_ITER)
     logistic = metrics.accuracy(classification.logistic_predict(test, fit.weights))
 
     packed = V.pack_columns(D).alias("features")
     train_v = train.select("event_id", "label", packed)
-    test_v = test.select("event_id", "label", packed)
     cuts = binning.collect_cuts(binning.fit_cuts(_cells(train_v), work, bins))
-    train_b = binning.apply_bins(train_v, cuts)
-    test_b = binning.apply_bins(test_v, cuts)
-    model = classification.fit_votes(train_b)
-    predicted = classification.predict_votes(model, test_b, "event_id").join(
-        test_b.select("event_id", "label"), "event_id"
-    )
-    votes = metrics.accuracy(predicted)
+    model = classification.fit_votes(binning.apply_bins(train_v, cuts))
+    test_b = binning.apply_bins(test.select("event_id", "label", packed), cuts)
+    votes = metrics.accuracy(classification.predict_votes(model, test_b, "event_id", keep=["label"]))
     return logistic.select(F.lit("logistic").alias("model"), "*").unionByName(
         votes.select(F.lit("naive_bayes").alias("model"), "*")
     )
+
+
+def compare_classifiers(spark: SparkSession, folder: str, bins: int = 64, out: str | None = None) -> DataFrame:
+    """Logistic (raw features) and vote-count (64 bins) accuracy on one held-out split."""
+    work = work_dir(spark, "compare-classifiers", out)
+    return _accuracies(*split_flat_events(spark, folder, work), work, bins)
+
+
+def cross_validate_classifiers(spark: SparkSession, folder: str, folds: int = 5, bins: int = 64,
+                               out: str | None = None) -> DataFrame:
+    """Accuracy of both classifiers on every fold, each fitted on the other folds' events.
+
+    An event's fold is its position among all distinct event ids, modulo the number of folds.
+    """
+    work = work_dir(spark, "cross-validate", out)
+    raw = tables.table(spark, folder, "collisions").select("event_id", "label", "features")
+    ranked = exact_ranks(tables.distinct_events(raw).withColumn("_valid", tables.valid_event()), ["event_id"], work, rank_col="_at")
+    valid = ranked.filter("_valid").withColumn("fold", F.pmod("_at", F.lit(folds)).cast("int"))
+    require_single_length(valid)
+    flat = flat_events(valid, ("event_id", "label", "fold"))
+    found = []
+    for fold in range(folds):
+        scores = _accuracies(flat.filter(F.col("fold") != fold), flat.filter(F.col("fold") == fold), work, bins)
+        found += [(r["model"], fold, r["correct"], r["total"], r["accuracy"]) for r in scores.collect()]
+    flat.unpersist()
+    return spark.createDataFrame(found, "model string, fold int, correct long, total long, accuracy double")

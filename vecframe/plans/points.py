@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,6 +172,33 @@ def kmedoids_history(spark: SparkSession, folder: str, out: str | None = None) -
     return C.history_frame(spark, fit.history)
 
 
+def compare_clusterings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Points per pair of final k-means and k-medoids clusters: where the two algorithms disagree."""
+    _, flat, centers = _flat_and_centers(spark, folder, "compare-clusterings", out)
+    means = C.kmeans(flat, centers, D, KMEANS_MAX_ITER, KMEANS_TOL)
+    medoids = C.kmedoids(flat, centers, "point_id", D, KMEDOIDS_MAX_ITER, KMEDOIDS_TOL)
+    both = C.assign_nearest(flat, means.centers, cluster_col="kmeans_cluster").drop("distance")
+    both = C.assign_nearest(both, medoids.centers, cluster_col="kmedoids_cluster")
+    return both.groupBy("kmeans_cluster", "kmedoids_cluster").agg(F.count(F.lit(1)).alias("n"))
+
+
+def kmeans_choose_k(spark: SparkSession, folder: str, sizes: Sequence[int] = range(2, 16), seed: int = 42,
+                    out: str | None = None) -> DataFrame:
+    """Steps, clusters left and objective of one k-means run per number of clusters, each from seeded sample points."""
+    flat = valid_flat_points(spark, folder, work_dir(spark, "kmeans-choose-k", out))
+    # The sample of k points is the start of every larger one.
+    first = sorted(_sample_k(flat, "point_id", max(sizes), seed).collect(), key=lambda r: r["rank"])
+    if not first:
+        raise ValueError("k-means needs at least one valid point")
+    starts = [[float(r[x]) for x in V.flat_names(D)] for r in first]
+    found = []
+    for k in sizes:
+        fit = C.kmeans(flat, dict(enumerate(starts[:k])), D, KMEANS_MAX_ITER, KMEANS_TOL)
+        cost = C.assign_nearest(flat, fit.centers).agg(F.sum(F.col("distance") * F.col("distance"))).first()[0]
+        found.append((k, fit.iterations, len(fit.centers), cost))
+    return spark.createDataFrame(found, "k int, iterations int, clusters int, cost double")
+
+
 # --- samples and vector jobs -----------------------------------------------
 
 def sample_k(spark: SparkSession, folder: str, k: int = 10, seed: int = 42) -> DataFrame:

@@ -89,7 +89,7 @@ def naive_bayes_embedding_derived(spark: SparkSession, folder: str, bins: int =
     binned = binning.apply_bins(vec, cuts)
     model = classification.fit_votes(binned.filter("split = 'train'"))
     test = binned.filter("split = 'test'")
-    predicted = classification.predict_votes(model, test, "vec_id").join(test.select("vec_id", "label"), "vec_id")
+    predicted = classification.predict_votes(model, test, "vec_id", keep=["label"])
     hit = F.coalesce(F.col("label") == F.col("prediction"), F.lit(False))
     return predicted.agg(
         F.count_if(hit).cast("long").alias("correct"), F.count(F.lit(1)).cast("long").alias("total"),

@@ -79,6 +79,17 @@ def cluster_plot_points(spark: SparkSession, folder: str, limit: int = PLOT_LINE
     return coords.join(good, "coord_id").select("coord_id", "x", "y", "cluster")
 
 
+def read_text_folder(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Label and 18 features of every valid line in a folder of raw text files, at any depth.
+
+    Headers and other invalid lines are written to a quarantine with their file and reason.
+    """
+    work = work_dir(spark, "read-text-folder", out)
+    parsed = work.materialize(text_lines.parse_labeled(text_lines.read_lines(spark, path), keep=("file_name",)), "parsed")
+    text_lines.rejected(parsed, ("file_name",)).write.mode("errorifexists").parquet(work.sub("quarantine"))
+    return text_lines.valid(parsed).select("label", "features")
+
+
 # --- splitting raw files ------------------------------------------------------
 
 def split_lines(spark: SparkSession, folder: str, work: WorkDir, every: int = 5) -> DataFrame:
@@ -123,9 +134,7 @@ def discretize_then_naive_bayes(spark: SparkSession, folder: str, out: str | Non
     train = binned.filter(F.col("split") == "train")
     test = binned.filter(F.col("split") == "test")
     model = classification.fit_votes(train)
-    predicted = classification.predict_votes(model, test, "event_id").join(
-        test.select("event_id", "label"), "event_id"
-    )
+    predicted = classification.predict_votes(model, test, "event_id", keep=["label"])
     return metrics.accuracy(predicted)
 
 
@@ -169,6 +178,31 @@ def logistic_regression_accuracy(spark: SparkSession, folder: str, eta: float =
     )
 
 
+def score_new_lines(spark: SparkSession, folder: str, eta: float = 2e-6, lam: float = 0.01,
+                    tol: float = 0.075, max_iter: int = 100, out: str | None = None) -> DataFrame:
+    """Margin and class of every valid line of a new delivery, by a model fitted on all earlier labeled lines.
+
+    Rejected lines of both tables, the final weights and the predictions are written.
+    """
+    work = work_dir(spark, "score-new-lines", out)
+    parsed = {}
+    for name in ("collision_lines", "export_lines"):
+        parsed[name] = work.materialize(text_lines.parse_labeled(tables.table(spark, folder, name)), name)
+        text_lines.rejected(parsed[name]).write.mode("errorifexists").parquet(work.sub(f"quarantine/{name}"))
+    known = text_lines.valid(parsed["collision_lines"]).filter(F.col("label").isin(0, 1))
+    if (found := require_single_length(known)) != LD:
+        raise ValueError(f"the fit needs {LD} features, found vectors of length {found}")
+    train = known.select("label", *V.flat_columns("features", LD)).persist(StorageLevel.MEMORY_AND_DISK)
+    fit = classification.logistic_fit(train, LD, eta, lam, tol, max_iter)
+    train.unpersist()
+    weights = spark.createDataFrame(list(enumerate(fit.weights)), "dim int, weight double")
+    weights.write.mode("errorifexists").parquet(work.sub("weights"))
+    new = text_lines.valid(parsed["export_lines"]).select("line_id", *V.flat_columns("features", LD))
+    scored = classification.logistic_predict(new, fit.weights).select("line_id", "margin", "prediction")
+    scored.write.mode("errorifexists").parquet(work.sub("predictions"))
+    return spark.read.parquet(work.sub("predictions"))
+
+
 # --- clustering raw point text ------------------------------------------------
 
 def _cluster_points(spark, folder, work, k, seed):

@@ -7,7 +7,7 @@ reason per line, so together they partition the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecframe.functions.text import parse_cluster_line, parse_labeled_lines, parse_point_lines
@@ -16,6 +16,12 @@ LABELED_DIMS = 18
 POINT_DIMS = 8
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line)`` of every text file below ``path``; LF, CR and CRLF end a line."""
+    files = spark.read.option("recursiveFileLookup", "true").text(path)
+    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+
+
 def parse_labeled(lines: DataFrame, d: int = LABELED_DIMS, keep: tuple[str, ...] = ("line_id", "file_name")) -> DataFrame:
     """``keep`` columns plus ``label``, ``features`` and ``reason`` (null when valid)."""
     return parse_labeled_lines(lines, d, keep)

@@ -95,6 +95,19 @@ def ingest_labeled_lines(
     ]
 
 
+def assign_point_lines(
+    spark: SparkSession, source: str, schema: T.StructType, centers: dict[int, list[float]],
+    sink: str, quarantine_sink: str, checkpoint: str, max_files: int = 1, d: int = tables.POINT_DIMS,
+) -> list[StreamingQuery]:
+    """Nearest fixed center for each arriving valid raw point line; rejects with reasons go to another sink."""
+    parsed = text_lines.parse_points(_source(spark, source, schema, max_files), d)
+    flat = text_lines.valid(parsed).select("line_id", *flat_columns("features", d))
+    return [
+        _file_sink(assign_nearest(flat, centers).select("line_id", "cluster", "distance"), sink, f"{checkpoint}/assigned"),
+        _file_sink(text_lines.rejected(parsed), quarantine_sink, f"{checkpoint}/quarantine"),
+    ]
+
+
 def assign_points(
     spark: SparkSession, source: str, schema: T.StructType, centers: dict[int, list[float]],
     sink: str, checkpoint: str, max_files: int = 1, d: int = tables.POINT_DIMS,
