@@ -6,10 +6,11 @@ Cuts are real values, never interpolated, and repeated cuts are kept.
 ``bin(x)`` is the number of cuts strictly below ``x``, so a value equal to a
 cut falls in the lower bin and repeated cuts leave bins unused.
 
-Fitting pre-aggregates repeated ``(dim, value)`` pairs into weights, so a
-value held by a third of the rows becomes one weighted row before any sort;
-exact weighted ranks then give each distinct value the rank range it spans,
-and a value is a cut for every target rank inside that range.
+Fitting sorts only the values near a cut. Quantile sketches give two values
+closely around every cut; counting the values between them tells exactly which
+of these brackets holds which target rank, however rough the sketch. Only the
+values inside such brackets, a few hundredths of all, are then ranked. Repeated values
+become one weighted row first, and a value is a cut for every target rank that it spans.
 
 Applying cuts is a binary search per value on the JVM (Bucketizer), with
 the cut tables shipped inside the plan: ``dims * (B - 1)`` numbers.
@@ -21,11 +22,11 @@ import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vecframe.operators.ranking import exact_ranks
 from vecframe.storage import WorkDir
 
 DEFAULT_BINS = 64
@@ -37,6 +38,31 @@ def _require_rows(totals: Mapping[int, int], bins: int) -> None:
         raise ValueError(f"equal-frequency cuts need at least {bins} rows per dimension; got {short}")
 
 
+# Rank error of the sketches behind the brackets, as a share of a dimension's values.
+SKETCH_ERROR = 1e-4
+
+
+def _brackets(cells: DataFrame, bins: int) -> dict[int, np.ndarray]:
+    """Ascending values closely around the cuts of each dimension: at most ``2 * (bins - 1)``."""
+    around = [min(1.0, max(0.0, i / bins + side * SKETCH_ERROR)) for i in range(1, bins) for side in (-2, 2)]
+    found = cells.groupBy("dim").agg(F.percentile_approx("value", around, round(1 / SKETCH_ERROR)).alias("at"))
+    return {r["dim"]: np.unique(np.array(r["at"] or [], dtype=np.float64)) for r in found.collect()}
+
+
+def _bracket_of(edges: Mapping[int, np.ndarray]):
+    """How many of its dimension's edges lie below a value; nulls come first, as in a sort."""
+
+    @F.pandas_udf("int")
+    def place(dim: pd.Series, value: pd.Series) -> pd.Series:
+        found = np.zeros(len(dim), np.int32)
+        for d in dim.unique():
+            own = (dim == d).to_numpy()
+            found[own] = np.searchsorted(edges[d], value[own].to_numpy())
+        return pd.Series(found)
+
+    return F.when(F.col("value").isNull(), 0).otherwise(place("dim", "value"))
+
+
 def fit_cuts(
     cells: DataFrame, work: WorkDir, bins: int = DEFAULT_BINS, dim_col: str = "dim",
     value_col: str = "value",
@@ -46,34 +72,34 @@ def fit_cuts(
     Every cell counts, repeats included. Raises when a dimension has fewer
     than ``bins`` cells.
     """
-    weighted = cells.groupBy(dim_col, value_col).agg(F.count(F.lit(1)).alias("_w"))
-    ranked = exact_ranks(weighted, [value_col], work, partition_by=[dim_col], weight="_w",
-                         rank_col="_start")
-    totals = {
-        int(r[dim_col]): int(r["_n"])
-        for r in ranked.groupBy(dim_col).agg(F.sum("_w").alias("_n")).collect()
-    }
-    if not totals:
+    cells = work.materialize(
+        cells.select(F.col(dim_col).cast("int").alias("dim"), F.col(value_col).cast("double").alias("value")), "cells")
+    placed = cells.withColumn("bracket", _bracket_of(_brackets(cells, bins)))
+    counts: dict[int, list[tuple[int, int]]] = {}
+    for r in placed.groupBy("dim", "bracket").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts.setdefault(r["dim"], []).append((r["bracket"], r["n"]))
+    if not counts:
         raise ValueError(f"equal-frequency cuts need at least {bins} rows per dimension; got none")
+    totals = {dim: sum(n for _, n in found) for dim, found in counts.items()}
     _require_rows(totals, bins)
-    step = None
-    for dim, n in sorted(totals.items()):
-        step = (F.when(F.col(dim_col) == dim, F.lit(n // bins)) if step is None
-                else step.when(F.col(dim_col) == dim, F.lit(n // bins)))
-    start, w = F.col("_start"), F.col("_w")
-    step = step.cast("long")
-    first = F.greatest((start + step - 1 - F.pmod(start + step - 1, step)) / step, F.lit(1))
-    last = F.least((start + w - 1 - F.pmod(start + w - 1, step)) / step, F.lit(bins - 1))
-    covered = ranked.select(
-        dim_col, value_col, first.cast("long").alias("_first"), last.cast("long").alias("_last")
-    ).filter(F.col("_first") <= F.col("_last"))
-    return covered.select(
-        F.col(dim_col).cast("int").alias("dim"),
-        F.explode(F.sequence((F.col("_first") - 1).cast("int"), (F.col("_last") - 1).cast("int"))).alias(
-            "cut_index"
-        ),
-        F.col(value_col).cast("double").alias("cut"),
-    )
+
+    wanted = []  # brackets that hold a target rank, with the number of smaller values
+    for dim, found in counts.items():
+        step, before = totals[dim] // bins, 0
+        for bracket, n in sorted(found):
+            if max(1, -(-before // step)) <= min(bins - 1, (before + n - 1) // step):
+                wanted.append((dim, bracket, before, step))
+            before += n
+    near = cells.sparkSession.createDataFrame(wanted, "dim int, bracket int, before long, step long")
+    weighted = placed.join(F.broadcast(near), ["dim", "bracket"]).groupBy(*near.columns, "value").agg(
+        F.count(F.lit(1)).alias("w"))
+    upto = F.sum("w").over(Window.partitionBy("dim", "bracket").orderBy("value"))
+    spans = weighted.withColumn("end", F.col("before") + upto).selectExpr(
+        "dim", "value", "greatest((end - w + step - 1) div step, 1) AS first", f"least((end - 1) div step, {bins - 1}) AS last")
+    cuts = [(r["dim"], i - 1, r["value"]) for r in spans.filter("first <= last").collect()
+            for i in range(r["first"], r["last"] + 1)]
+    work.discard(cells)
+    return work.spark.createDataFrame(sorted(cuts, key=lambda c: c[:2]), "dim int, cut_index int, cut double")
 
 
 def approx_fit_cuts(

@@ -5,12 +5,12 @@ Points arrive as flat columns ``x0 .. x{d-1}`` (see
 vectors kept on the driver and inlined into each pass as literals, so:
 
 * assignment is a row-local projection: ``k * d`` multiply-adds in generated
-  code, no shuffle and no join (the expression is passed as SQL text, one
-  call into the JVM however wide the vectors);
+  code, or a few array operations per batch for wide vectors; no shuffle and
+  no join;
 * the per-cluster mean is one aggregate with a map-side partial step; only
   ``k`` partial rows per task cross the network, whatever the cluster sizes;
-* the medoid step is a second aggregate of the same shape: the member with
-  the smallest ``(round(distance to mean, 9), id)`` per cluster.
+* the medoid step is a second aggregate of the same shape, without a sort: the
+  member with the smallest ``(round(distance to mean, 9), id)`` per cluster.
 
 Each iteration therefore reads the (materialized, cached) points once for
 k-means and twice for k-medoids, and collects ``k`` rows. Lineage does not
@@ -28,6 +28,8 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,23 +50,55 @@ def _double(v: float) -> str:
 
 
 # Up to this many center coordinates (k * d), distances are unrolled
-# arithmetic that compiles to straight-line code; wider models use one array
-# expression per center, which keeps the generated code small.
+# arithmetic that compiles to straight-line code; wider models go through
+# NumPy, one batch of points at a time. Both add up in dimension order, so
+# they give the same sums to the last bit.
 UNROLL_LIMIT = 256
 
 
-def sq_dist_sql(center: Sequence[float], prefix: str = "x", unroll: bool = True) -> str:
+def _is_wide(centers: Mapping[int, Sequence[float]]) -> bool:
+    return sum(map(len, centers.values())) > UNROLL_LIMIT
+
+
+def sq_dist_sql(center: Sequence[float], prefix: str = "x") -> str:
     """Squared distance to a constant center as SQL text, summed in dimension order.
 
     The expression is handed to Spark as one string, so building it costs
-    one call into the JVM however wide the vectors are.
+    one call into the JVM.
     """
-    if unroll:
-        terms = [f"({prefix}{j} - {_double(c)}) * ({prefix}{j} - {_double(c)})" for j, c in enumerate(center)]
-        return " + ".join(terms)
-    xs = ", ".join(f"{prefix}{j}" for j in range(len(center)))
-    cs = ", ".join(_double(c) for c in center)
-    return f"aggregate(zip_with(array({xs}), array({cs}), (a, b) -> (a - b) * (a - b)), 0D, (acc, v) -> acc + v)"
+    return " + ".join(f"({prefix}{j} - {_double(c)}) * ({prefix}{j} - {_double(c)})" for j, c in enumerate(center))
+
+
+def _nearest_wide(centers: Mapping[int, Sequence[float]]):
+    """Number of the nearest center and the distance to it, for flat columns of wide vectors."""
+    ids = np.array(sorted(centers), dtype=np.int32)
+    at = np.array([centers[c] for c in ids])
+
+    @F.pandas_udf("cluster int, distance double")
+    def nearest(*xs: pd.Series) -> pd.DataFrame:
+        squares = np.zeros((len(xs[0]), len(ids)))
+        for x, c in zip(xs, at.T):
+            squares += (x.to_numpy()[:, None] - c) ** 2
+        # The first of equal ones is the lowest number.
+        return pd.DataFrame({"cluster": ids[squares.argmin(1)], "distance": np.sqrt(squares.min(1))})
+
+    return nearest
+
+
+def _own_distance_wide(centers: Mapping[int, Sequence[float]]):
+    """Distance to the center of a point's own cluster, for flat columns of wide vectors."""
+    ids = np.array(sorted(centers))
+    at = np.array([centers[c] for c in ids])
+
+    @F.pandas_udf("double")
+    def own(cluster: pd.Series, *xs: pd.Series) -> pd.Series:
+        row = np.searchsorted(ids, cluster.to_numpy())
+        squares = np.zeros(len(row))
+        for x, c in zip(xs, at.T):
+            squares += (x.to_numpy() - c[row]) ** 2
+        return pd.Series(np.sqrt(squares))
+
+    return own
 
 
 def assign_nearest(
@@ -75,11 +109,12 @@ def assign_nearest(
     if not centers:
         raise ValueError("assign_nearest needs at least one center")
     ids = sorted(centers)
-    unroll = len(ids) * len(centers[ids[0]]) <= UNROLL_LIMIT
+    if _is_wide(centers):
+        found = flat.withColumn("_nearest", _nearest_wide(centers)(*flat_names(len(centers[ids[0]]), prefix)))
+        return found.select(*flat.columns, F.col("_nearest.cluster").alias(cluster_col),
+                            F.col("_nearest.distance").alias(distance_col))
     names = [f"_sq{i}" for i in range(len(ids))]
-    staged = flat.selectExpr(
-        "*", *[f"{sq_dist_sql(centers[c], prefix, unroll)} AS {n}" for c, n in zip(ids, names)]
-    )
+    staged = flat.selectExpr("*", *[f"{sq_dist_sql(centers[c], prefix)} AS {n}" for c, n in zip(ids, names)])
     best = names[0] if len(names) == 1 else f"least({', '.join(names)})"
     cluster = "coalesce(" + ", ".join(f"CASE WHEN {n} = {best} THEN {int(c)} END" for n, c in zip(names, ids)) + ")"
     return staged.selectExpr(
@@ -102,12 +137,12 @@ def collect_centers(means: DataFrame, d: int, prefix: str = "x", cluster_col: st
     }
 
 
-def _own_center_sq(centers: Mapping[int, Sequence[float]], prefix: str, cluster_col: str) -> Column:
-    unroll = len(centers) * len(next(iter(centers.values()))) <= UNROLL_LIMIT
-    branches = " ".join(
-        f"WHEN {cluster_col} = {int(c)} THEN {sq_dist_sql(centers[c], prefix, unroll)}" for c in sorted(centers)
-    )
-    return F.expr(f"CASE {branches} END")
+def _own_distance(centers: Mapping[int, Sequence[float]], prefix: str, cluster_col: str) -> Column:
+    if _is_wide(centers):
+        d = len(next(iter(centers.values())))
+        return _own_distance_wide(centers)(cluster_col, *flat_names(d, prefix))
+    branches = " ".join(f"WHEN {cluster_col} = {int(c)} THEN {sq_dist_sql(centers[c], prefix)}" for c in sorted(centers))
+    return F.sqrt(F.expr(f"CASE {branches} END"))
 
 
 def cluster_medoids(
@@ -119,12 +154,17 @@ def cluster_medoids(
     Distances are rounded to 9 decimals and ties go to the lowest id, so the
     choice does not depend on the order in which partial results merge.
     """
-    dist = F.round(F.sqrt(_own_center_sq(means, prefix, cluster_col)), 9)
+    if not means:
+        raise ValueError("cluster_medoids needs at least one cluster")
     xs = flat_names(d, prefix)
-    best = assigned.groupBy(cluster_col).agg(
-        F.min(F.struct(dist.alias("_dist"), F.col(id_col).alias("_id"), *[F.col(x) for x in xs])).alias("_m")
-    )
-    return best.select(cluster_col, F.col("_m._id").alias("medoid_id"), *[F.col(f"_m.{x}").alias(x) for x in xs])
+    dist = F.round(_own_distance(means, prefix, cluster_col), 9)
+    members = assigned.withColumn("_dist", dist).select(
+        cluster_col, F.struct("_dist", F.col(id_col).alias("medoid_id"), *xs).alias("_m"))
+    # One minimum per cluster and no grouping: a grouped minimum of structs would sort all points.
+    best = members.agg(*[F.min(F.when(F.col(cluster_col) == c, F.col("_m"))).alias(f"_m{c}") for c in sorted(means)])
+    rows = [F.struct(F.lit(int(c)).alias(cluster_col), F.col(f"_m{c}").alias("_m")) for c in sorted(means)]
+    return best.select(F.inline(F.array(*rows))).filter("_m IS NOT NULL").select(
+        cluster_col, "_m.medoid_id", *[f"_m.{x}" for x in xs])
 
 
 @dataclass
