@@ -72,9 +72,8 @@ def fit_cuts(
     Every cell counts, repeats included. Raises when a dimension has fewer
     than ``bins`` cells.
     """
-    cells = work.materialize(
-        cells.select(F.col(dim_col).cast("int").alias("dim"), F.col(value_col).cast("double").alias("value")), "cells")
-    placed = cells.withColumn("bracket", _bracket_of(_brackets(cells, bins)))
+    cells = cells.select(F.col(dim_col).cast("int").alias("dim"), F.col(value_col).cast("double").alias("value"))
+    placed = work.materialize(cells.withColumn("bracket", _bracket_of(_brackets(cells, bins))), "cells")
     counts: dict[int, list[tuple[int, int]]] = {}
     for r in placed.groupBy("dim", "bracket").agg(F.count(F.lit(1)).alias("n")).collect():
         counts.setdefault(r["dim"], []).append((r["bracket"], r["n"]))
@@ -90,7 +89,7 @@ def fit_cuts(
             if max(1, -(-before // step)) <= min(bins - 1, (before + n - 1) // step):
                 wanted.append((dim, bracket, before, step))
             before += n
-    near = cells.sparkSession.createDataFrame(wanted, "dim int, bracket int, before long, step long")
+    near = work.spark.createDataFrame(wanted, "dim int, bracket int, before long, step long")
     weighted = placed.join(F.broadcast(near), ["dim", "bracket"]).groupBy(*near.columns, "value").agg(
         F.count(F.lit(1)).alias("w"))
     upto = F.sum("w").over(Window.partitionBy("dim", "bracket").orderBy("value"))
@@ -98,7 +97,7 @@ def fit_cuts(
         "dim", "value", "greatest((end - w + step - 1) div step, 1) AS first", f"least((end - 1) div step, {bins - 1}) AS last")
     cuts = [(r["dim"], i - 1, r["value"]) for r in spans.filter("first <= last").collect()
             for i in range(r["first"], r["last"] + 1)]
-    work.discard(cells)
+    work.discard(placed)
     return work.spark.createDataFrame(sorted(cuts, key=lambda c: c[:2]), "dim int, cut_index int, cut double")
 
 

@@ -105,7 +105,7 @@ def assign_nearest(
     flat: DataFrame, centers: Mapping[int, Sequence[float]], prefix: str = "x",
     cluster_col: str = "cluster", distance_col: str = "distance",
 ) -> DataFrame:
-    """Add the nearest center's number and the Euclidean distance to it."""
+    """Add the nearest center's number and the Euclidean distance to it; the columns hold no nulls."""
     if not centers:
         raise ValueError("assign_nearest needs at least one center")
     ids = sorted(centers)
@@ -116,7 +116,10 @@ def assign_nearest(
     names = [f"_sq{i}" for i in range(len(ids))]
     staged = flat.selectExpr("*", *[f"{sq_dist_sql(centers[c], prefix)} AS {n}" for c, n in zip(ids, names)])
     best = names[0] if len(names) == 1 else f"least({', '.join(names)})"
-    cluster = "coalesce(" + ", ".join(f"CASE WHEN {n} = {best} THEN {int(c)} END" for n, c in zip(names, ids)) + ")"
+    # The last center needs no comparison. It keeps the number from being nullable: a join on a nullable one
+    # would first filter by it, with all distances written out once more for every comparison.
+    branches = " ".join(f"WHEN {n} = {best} THEN {int(c)}" for n, c in zip(names[:-1], ids))
+    cluster = f"CASE {branches} ELSE {int(ids[-1])} END" if branches else str(int(ids[0]))
     return staged.selectExpr(
         *[f"`{c}`" for c in flat.columns], f"CAST({cluster} AS INT) AS {cluster_col}",
         f"sqrt({best}) AS {distance_col}",
