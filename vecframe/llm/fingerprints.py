@@ -7,6 +7,7 @@ is kept with its position; of equal ones the rightmost. Two texts that share a p
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -83,6 +84,7 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     """Fingerprints of each document and of its edited version, and how alike it is to that and to another text.
 
     ``docs`` has ``doc_id``, ``text``, ``edited`` and ``other``; null texts count as empty ones.
+    ``edited_sha256`` is the digest of the whole edited text in UTF-8, to check which text was compared.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,8 +95,9 @@ def compare_versions(docs: DataFrame) -> DataFrame:
                 own = seen[text] if text in seen else winnow(text)[0]
                 after, beside = winnow(edited)[0], winnow(other)[0]
                 seen = {other: beside}
-                rows.append((doc_id, len(text or ""), as_text(own), as_text(after), likeness(own, after), likeness(own, beside)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_chars", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+                whole = hashlib.sha256((edited or "").encode()).hexdigest()
+                rows.append((doc_id, len(text or ""), whole, as_text(own), as_text(after), likeness(own, after), likeness(own, beside)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
     return docs.select("doc_id", "text", "edited", "other").mapInPandas(
-        run, "doc_id long, n_chars long, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+        run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
