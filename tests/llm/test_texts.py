@@ -104,6 +104,15 @@ def test_web_records_refer_to_their_response():
     assert [r[1] for r in warc.derivatives("x", None, None, b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n\x89")] == ["metadata"]
 
 
+def test_pages_without_an_end_of_the_head_keep_their_text():
+    head = "<html><head><meta charset=utf-8>\n<title>A</title><style>p{}</style><!-- x --><link rel=icon href=i>"
+    for start in ("<body>", "</head><body>", "", "</head>"):
+        assert warc.page_text(f"{head}{start}<p>One<p>two") == "One\ntwo"
+    assert warc.page_text(f"{head}One <header>two</header>") == "One\ntwo"
+    assert warc.page_text("<p>One<noscript>two<p>three") == "Onetwo\nthree"
+    assert warc.page_text("<p>One<script>two<p>three") == "One"
+
+
 def test_swapped_groups_do_not_make_a_text_toxic():
     """Made-up sentences in which toxic ones name one group more often than others."""
     rng, plain = random.Random(7), ["garden", "music", "river", "story", "bread", "window", "paper", "street"]

@@ -17,7 +17,10 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# Comments, scripts and styles without an end reach to the end of the page; other elements don't.
+_UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(template|noscript)\b[^>]*>.*?</\2\s*>", re.S | re.I)
+# The end tag of a head may be left out: a head ends before the first text or element that can't stand in it.
+_HEAD = re.compile(r"<head\b[^>]*>(?:\s|<(?:base|link|meta)\b[^>]*>|<title\b[^>]*>.*?</title\s*>)*+", re.S | re.I)
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 _TAG = re.compile(r"<(?:[a-zA-Z/!?])[^>]*>")
@@ -34,7 +37,7 @@ def digest(data: bytes) -> str:
 
 def page_text(page: str) -> str:
     """The visible text of an HTML page, a line for each block."""
-    page = _UNSEEN.sub(" ", page).replace("\r", " ").replace("\n", " ")
+    page = _HEAD.sub(" ", _UNSEEN.sub(" ", page)).replace("\r", " ").replace("\n", " ")
     page = html.unescape(_TAG.sub("", _BREAK.sub("\n", page)))
     return _LINES.sub("\n", _SPACES.sub(" ", page)).strip()
 
