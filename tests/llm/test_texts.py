@@ -1,7 +1,9 @@
 """Operators over single texts: exact against the tokenizer libraries and brute force, and on odd rows."""
 
+import gzip
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -113,6 +115,30 @@ def test_pages_without_an_end_of_the_head_keep_their_text():
     assert warc.page_text("<p>One<script>two<p>three") == "One"
 
 
+def test_coded_responses_give_the_text_of_the_page():
+    page = ("<p>" + "One two été. " * 3000).encode()
+    raw = zlib.compressobj(wbits=-15)
+    halves = gzip.compress(page[:20001]) + gzip.compress(page[20001:])
+
+    def chunked(body):
+        return b"".join(b"%x;a=b\r\n%s\r\n" % (len(c), c) for c in (body[i : i + 999] for i in range(0, len(body), 999))) + b"0\r\n\r\n"
+
+    def text(body, *fields):
+        head = "".join(f"{f}\r\n" for f in ("HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", *fields))
+        return warc.derivatives("x", None, None, head.encode() + b"\r\n" + body)[1][6]
+
+    whole, chunks = text(page), "Transfer-Encoding: chunked"
+    assert len(whole) > 30_000
+    assert text(chunked(page), chunks) == whole
+    assert text(gzip.compress(page), "Content-Encoding: gzip") == text(halves, "content-encoding: x-gzip") == whole
+    assert text(zlib.compress(page), "Content-Encoding: deflate") == text(raw.compress(page) + raw.flush(), "Content-Encoding: deflate") == whole
+    assert text(chunked(gzip.compress(page)), chunks, "Content-Encoding: gzip") == text(chunked(gzip.compress(page)), "Transfer-Encoding: gzip, chunked") == whole
+    # Fields that no longer hold, and bodies that were cut off.
+    assert text(page, chunks, "Content-Encoding: gzip") == text(page, "Content-Encoding: deflate") == whole
+    assert whole.startswith(text(chunked(page)[:5000], chunks)[:-1]) and len(text(chunked(page)[:5000], chunks)) > 4000
+    assert text(gzip.compress(b""), "Content-Encoding: gzip") == ""
+
+
 def test_swapped_groups_do_not_make_a_text_toxic():
     """Made-up sentences in which toxic ones name one group more often than others."""
     rng, plain = random.Random(7), ["garden", "music", "river", "story", "bread", "window", "paper", "street"]

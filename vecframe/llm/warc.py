@@ -12,6 +12,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,6 +27,11 @@ _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fig
 _TAG = re.compile(r"<(?:[a-zA-Z/!?])[^>]*>")
 _SPACES, _LINES = re.compile(r"[^\S\n]{2,}|[^\S\n ]"), re.compile(r" ?\n[ \n]*")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+# Size of a chunk, after the line break that ends the one before, and such a line that was cut off.
+_CHUNK = re.compile(rb"(?:\r\n)?([0-9a-f]{1,16})[ \t]*(?:;[^\n]*)?\r\n", re.I)
+_CUT_CHUNK = re.compile(rb"\r?\n?(?:[0-9a-f]{1,16}[ \t]*(?:;[^\n]*)?\r?)?\Z", re.I)
+# Packed bytes that are unpacked at once; what came before a damaged piece is kept.
+_PIECE = 1 << 14
 
 SCHEMA = ("record_id string, record_type string, refers_to string, target_uri string, date string, "
           "content_type string, block string, block_digest string, header string")
@@ -51,6 +57,57 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(n.strip(), v.strip()) for n, colon, v in (x.partition(":") for x in lines) if colon], body
 
 
+def _unchunked(body: bytes) -> bytes | None:
+    """The chunks put together, also of a body that was cut off; None if the body isn't chunked."""
+    out, at = [], 0
+    while found := _CHUNK.match(body, at):
+        size = int(found[1], 16)
+        if not size:
+            return b"".join(out)
+        at = found.end() + size
+        out.append(body[found.end() : at])
+    return b"".join(out) if out and _CUT_CHUNK.match(body, min(at, len(body))) else None
+
+
+def _unpacked(body: bytes, window: int) -> bytes | None:
+    """Everything that zlib unpacks, of all members; None if the body isn't packed this way."""
+    out, at, ended = [], 0, False
+    try:
+        while at < len(body):
+            member = zlib.decompressobj(window)
+            while at < len(body) and not member.eof:
+                piece = body[at : at + _PIECE]
+                out.append(member.decompress(piece))
+                at += len(piece) - len(member.unused_data)
+            ended |= member.eof
+            if window < 0:  # a raw stream has no header by which another one could be told from rubbish
+                break
+    except zlib.error:
+        if window < 0:
+            return None
+    return b"".join(out) if ended or any(out) else None
+
+
+def without_codings(body: bytes, fields: list[tuple[str, str]], name: str) -> bytes:
+    """The body before the codings that the header fields ``name`` list were applied.
+
+    Undoes chunked, gzip and deflate. Captures may keep the field of a coding that was undone already, so a
+    body that is not coded as named stays as it is, as does one in any other coding.
+    """
+    codings = [c.strip().lower() for n, v in fields if n.lower() == name for c in v.split(",")]
+    for coding in reversed(codings):
+        plain = None
+        if coding == "chunked":
+            plain = _unchunked(body)
+        elif coding in ("gzip", "x-gzip"):
+            plain = _unpacked(body, 31)
+        elif coding == "deflate":  # with the zlib header, as specified, or without, as some servers send it
+            plain = _unpacked(body, 15)
+            plain = _unpacked(body, -15) if plain is None else plain
+        body = body if plain is None else plain
+    return body
+
+
 def decoded(body: bytes, content_type: str) -> str:
     """The body in the character set that its header or first kilobyte names, else in UTF-8."""
     named = _CHARSET.search(content_type) or _CHARSET.search(body[:1024].decode("latin-1"))
@@ -72,11 +129,13 @@ def _record(kind: str, source: str, uri: str | None, date: str | None, content_t
 def derivatives(source: str, uri: str | None, date: str | None, block: bytes | None) -> list[tuple]:
     """The metadata record of a response and, for HTML and plain text, the conversion record."""
     status, fields, body = split_response(bytes(block or b""))
+    payload = without_codings(body, fields, "transfer-encoding")
+    body = without_codings(payload, fields, "content-encoding")
     content_type = next((v for n, v in fields if n.lower() == "content-type"), "")
     kind = content_type.split(";")[0].strip().lower()
     text = None
     lines = [("source-status", status), *((f"source-header-{n}", v) for n, v in fields),
-             ("source-block-digest", digest(bytes(block or b""))), ("source-payload-digest", digest(body))]
+             ("source-block-digest", digest(bytes(block or b""))), ("source-payload-digest", digest(payload))]
     if kind in ("text/html", "application/xhtml+xml", ""):
         page = decoded(body, content_type)
         text = page_text(page)
@@ -93,7 +152,7 @@ def derive_records(responses: DataFrame) -> DataFrame:
     """Metadata and conversion records of ``responses(record_id, target_uri, date, block)``.
 
     ``block`` is the HTTP response as captured; a null one counts as empty, and one without a status
-    line as an HTML body. A written record is ``header``, an empty line, ``block`` and two line breaks.
+    line as an HTML body. Chunked, gzip and deflate bodies are decoded first. A written record is ``header``, an empty line, ``block`` and two line breaks.
     Record ids follow from the response's, so a repeated run gives equal records. Repeated rows stay; rows
     without a record_id are left out, as nothing could refer to them.
     """
