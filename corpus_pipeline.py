@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecframe.llm import jaccard_join, packing, quality, toxicity
-from vecframe.llm.queries import QUALITY_FROM, SEQUENCE_BYTES, TOXIC_FROM
+from vecframe.llm import jaccard_join, quality, toxicity
+from vecframe.llm.queries import QUALITY_FROM, TOXIC_FROM, pack_texts
 from vecframe.sources.tables import table
 from vecframe.storage import WorkDir, broadcast_if_small
 
@@ -41,8 +41,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign every part of the remaining documents to a training sequence."""
-    return packing.pack(docs.select("doc_id", F.octet_length("text").alias("length")), SEQUENCE_BYTES)
+    """Assign every part of the remaining documents to a training sequence, measured in tokens."""
+    return pack_texts(docs, WorkDir(spark, "packing"))
 
 
 STAGES = [

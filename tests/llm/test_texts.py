@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from vecframe.llm import fingerprints, language, packing, prefix_tokens, quality, toxicity, tree_bpe, warc
+from vecframe.llm import fingerprints, language, packing, prefix_tokens, quality, queries, toxicity, tree_bpe, warc
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
@@ -88,6 +88,17 @@ def test_packing_is_whole_and_fits(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, length long"), (8,)).count() == 0
 
 
+@needs_tokenizers
+def test_sequences_are_measured_in_tokens(spark, work):
+    texts = {1: "internationalisation of the quick brown fox " * 3000, 2: "日本語のテキスト été", 3: None, 4: "a b"}
+    model = prefix_tokens.counter(os.path.join(TOKENIZERS, "piece_bpe_32k.model")).model
+    lengths = dict.fromkeys(texts, 0)
+    for r in queries.pack_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), work).collect():
+        lengths[r["doc_id"]] += r["length"]
+    assert lengths == {i: len(model.encode(t or "")) for i, t in texts.items()}
+    assert lengths[1] > max(queries.SEQUENCE_TOKENS)
+
+
 def test_packing_opens_the_length_that_costs_least():
     """Two pieces of 550 don't fit into 1000, and nothing smaller is there to fill the rest; pieces of 450 change that."""
     assert packing.best_fit(np.full(100, 550), (600, 1000))[1].tolist() == [600] * 100

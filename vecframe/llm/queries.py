@@ -12,8 +12,8 @@ from vecframe.llm.samples import remainder
 from vecframe.sources.tables import table
 from vecframe.storage import WorkDir
 
-# Permitted sequence lengths, in bytes of text, for models that read bytes.
-SEQUENCE_BYTES = (1024, 2048, 4096, 8192, 16384)
+# Permitted sequence lengths, in tokens.
+SEQUENCE_TOKENS = (1024, 2048, 4096, 8192, 16384)
 TOXIC_FROM, QUALITY_FROM = 0.5, 0.3
 
 
@@ -21,10 +21,15 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def pack_texts(docs: DataFrame, work: WorkDir) -> DataFrame:
+    """Every document's parts, packed into token sequences of five permitted lengths."""
+    counted = prefix_tokens.count_tokens(docs, _tokenizer("piece_bpe_32k.model")).select("doc_id", F.col("n_tokens").alias("length"))
+    return packing.pack(work.materialize(counted, "lengths"), SEQUENCE_TOKENS)  # written, as packing reads the lengths more than once
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's parts, packed into byte sequences of five permitted lengths."""
-    docs = table(spark, folder, "documents").select("doc_id", F.octet_length("text").alias("length"))
-    return packing.pack(docs, SEQUENCE_BYTES)
+    """Token sequences made of all documents."""
+    return pack_texts(table(spark, folder, "documents"), WorkDir(spark, "packing"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
