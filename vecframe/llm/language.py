@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vecframe.llm.chars import codes, grams, is_word
 from vecframe.llm.samples import labelled_texts
@@ -20,8 +21,8 @@ from vecframe.llm.samples import labelled_texts
 BITS = 13
 SIZES = (1, 2, 3)
 CENTROIDS = 4
-# Texts of the fitting sample; the sample is read to the driver.
-TRAINING_TEXTS = 4_000
+# Texts of the fitting sample for each language; the sample is read to the driver.
+TEXTS_PER_LANGUAGE = 1_000
 UNKNOWN = "und"
 
 
@@ -63,19 +64,23 @@ def _clusters(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     return centers
 
 
-def fit(texts: list[str], languages: list[str], k: int = CENTROIDS, seed: int = 1) -> LanguageModel:
-    """Fit idf weights and centroids; texts without letters teach nothing."""
+def idf(texts: int, having: np.ndarray) -> np.ndarray:
+    """Weight of each n-gram, given how many of all texts have it."""
+    return (np.log((1 + texts) / (1 + having)) + 1).astype(np.float32)
+
+
+def fit(texts: list[str], languages: list[str], k: int = CENTROIDS, seed: int = 1, rarity: np.ndarray | None = None) -> LanguageModel:
+    """Fit centroids; texts without letters teach nothing. Without ``rarity``, idf weights come from ``texts``."""
     known = [(t, lang) for t, lang in zip(texts, languages) if has_letter(t)]
     if not known:
         return LanguageModel(np.ones(1 << BITS, np.float32), np.zeros((0, 1 << BITS), np.float32), [], np.zeros(0))
-    x = np.stack([counts(t) for t, _ in known])
-    rarity = (np.log((1 + len(x)) / (1 + (x > 0).sum(0))) + 1).astype(np.float32)
-    x *= rarity
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
-    names, rng = np.array([lang for _, lang in known]), np.random.default_rng(seed)
+    if rarity is None:
+        rarity = idf(len(known), sum((counts(t) > 0).astype(np.int64) for t, _ in known))
+    rng = np.random.default_rng(seed)
     centers, of, least = [], [], []
-    for lang in sorted(set(names)):
-        own = x[names == lang]
+    for lang in sorted({lang for _, lang in known}):
+        own = np.stack([counts(t) for t, name in known if name == lang]) * rarity
+        own /= np.linalg.norm(own, axis=1, keepdims=True)
         found = _clusters(own, k, rng)
         near = own @ found.T
         centers.append(found)
@@ -86,9 +91,27 @@ def fit(texts: list[str], languages: list[str], k: int = CENTROIDS, seed: int =
     return LanguageModel(rarity, np.concatenate(centers), of, np.array(least))
 
 
-def fit_on_documents(docs: DataFrame, limit: int = TRAINING_TEXTS) -> LanguageModel:
-    """Fit on about ``limit`` documents at most with a ``lang``."""
-    return fit(*labelled_texts(docs, docs.select("doc_id", "lang"), "lang", limit))
+def rarity_in(docs: DataFrame) -> np.ndarray:
+    """idf weights from all texts of ``docs`` that have a letter."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        having = np.zeros((1 << BITS) + 1, np.int64)  # the last one counts the texts
+        for b in batches:
+            for text in filter(has_letter, b["text"]):
+                having[:-1] += counts(text) > 0
+                having[-1] += 1
+        yield pd.DataFrame({"gram": np.arange(len(having)), "n": having})
+
+    having = np.zeros((1 << BITS) + 1, np.int64)
+    for r in docs.select("text").mapInPandas(run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect():
+        having[r["gram"]] = r["n"]
+    return idf(int(having[-1]), having[:-1])
+
+
+def fit_on_documents(docs: DataFrame, limit: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
+    """Fit on the documents with a ``lang``: idf weights on all, centroids on about ``limit`` at most of each language."""
+    known = docs.filter("lang is not null")
+    return fit(*labelled_texts(known, known.select("doc_id", "lang"), "lang", limit, of_each=True), rarity=rarity_in(known))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -14,15 +14,20 @@ def remainder(doc_id: str, parts: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> tuple[list[str], list]:
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int, of_each: bool = False) -> tuple[list[str], list]:
     """About ``limit`` texts at most with their labels, in an order that does not depend on partitions.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null label and null or very long texts are
-    left out. Ids are sampled by hash before the texts are read, so the driver gets only the sample.
+    left out. With ``of_each``, the limit holds for each label, so that rare ones are kept whole; there
+    should be few labels then. Ids are sampled by hash before the texts are read, so the driver gets only the sample.
     """
     known = labels.select("doc_id", F.col(label).alias("_label")).dropna().dropDuplicates(["doc_id"])
-    total = known.count()
-    if total > limit:
+    total = 0 if of_each else known.count()
+    if of_each:
+        sizes = known.groupBy("_label").agg(F.count("*").alias("_size"))
+        place = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) / (1 << 30)
+        known = known.join(F.broadcast(sizes), "_label").filter(place * F.col("_size") < limit).select("doc_id", "_label")
+    elif total > limit:
         share = int(limit / total * (1 << 30))
         known = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) < share)
     rows = (
