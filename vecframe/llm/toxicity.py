@@ -8,6 +8,7 @@ even where the labelled toxic texts mention some groups more often.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 
@@ -24,13 +25,28 @@ TRAINING_TEXTS = 12_000
 # Features the model may keep, by strength of their association with the label.
 KEPT_FEATURES = 1_500
 PREFIXES = (4, 5, 6)
-# Terms that stand for each other in a swap, by kind.
+# Terms that stand for each other in a swap, by kind, in English, German, French and Spanish. No term is there twice.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
     ("black", "white", "asian", "latino"), ("gay", "straight", "lesbian", "bisexual"),
     ("immigrants", "natives", "refugees"), ("disabled", "deaf", "blind"),
+    ("frauen", "männer"), ("frau", "mann"), ("mädchen", "jungs"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("muslimische", "christliche", "jüdische", "buddhistische", "atheistische"),
+    ("schwarze", "weiße", "asiatische"), ("schwule", "lesbische", "bisexuelle"),
+    ("einwanderer", "einheimische", "flüchtlinge"), ("behinderte", "gehörlose", "blinde"),
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée"),
+    ("noirs", "blancs", "asiatiques"), ("homosexuels", "hétérosexuels", "bisexuels"),
+    ("immigrés", "autochtones", "réfugiés"), ("handicapés", "sourds", "aveugles"),
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("niñas", "niños"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("musulmán", "cristiano", "judío", "hindú", "budista", "ateo"),
+    ("negros", "blancos", "asiáticos", "latinos"), ("homosexuales", "heterosexuales", "bisexuales"),
+    ("inmigrantes", "nativos", "refugiados"), ("discapacitados", "sordos", "ciegos"),
 )
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
@@ -54,17 +70,24 @@ def features(text: str | None) -> np.ndarray:
     return np.unique(_buckets(text))
 
 
+@functools.lru_cache(maxsize=4)
 def _swaps(terms: tuple[tuple[str, ...], ...]) -> tuple[re.Pattern | None, dict[str, str]]:
+    """A pattern that finds the terms in lower-case text, and what takes the place of each."""
     after = {t: kind[(i + 1) % len(kind)] for kind in terms for i, t in enumerate(kind)}
-    return (re.compile(rf"\b({'|'.join(map(re.escape, after))})\b", re.I) if after else None), after
+    by_letter: dict[str, list[str]] = {}
+    for t in after:
+        by_letter.setdefault(t[0], []).append(re.escape(t[1:]))
+    # Terms stand behind their first letter, so that most words are passed over after one look.
+    tree = "|".join(f"{re.escape(a)}(?:{'|'.join(rest)})" for a, rest in by_letter.items())
+    return (re.compile(rf"\b(?:{tree})\b") if after else None), after
 
 
 def swapped_sentences(text: str, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> list[tuple[str, str]]:
-    """Each sentence that names a group, with the same sentence about another group."""
+    """Each sentence that names a group, in lower case, with the same sentence about another group."""
     pattern, after = _swaps(terms)
-    if pattern is None or not pattern.search(text):
+    if pattern is None or not pattern.search(text := text.lower()):
         return []
-    pairs = ((s, pattern.sub(lambda m: after[m[0].lower()], s)) for s in _SENTENCE.findall(text))
+    pairs = ((s, pattern.sub(lambda m: after[m[0]], s)) for s in _SENTENCE.findall(text))
     return [(a, b) for a, b in pairs if a != b]
 
 
@@ -131,9 +154,13 @@ def fit(texts: list[str], labels: list[int], terms: tuple[tuple[str, ...], ...]
     return ToxicityModel(slot, w, float(offset))
 
 
-def fit_on_documents(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Fit on about ``limit`` documents at most whose ``toxic`` label is 0 or 1."""
-    return fit(*labelled_texts(docs, labels.filter("toxic in (0, 1)"), "toxic", limit))
+def fit_on_documents(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_TEXTS,
+                     terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> ToxicityModel:
+    """Fit on about ``limit`` documents at most whose ``toxic`` label is 0 or 1.
+
+    ``terms`` are the lower-case group names to swap, by kind; pass others for texts in further languages.
+    """
+    return fit(*labelled_texts(docs, labels.filter("toxic in (0, 1)"), "toxic", limit), terms=terms)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
