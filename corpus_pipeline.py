@@ -5,6 +5,9 @@ Every stage takes the documents that the one before it kept, written as Parquet
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,30 +17,43 @@ from vecframe.sources.tables import table
 from vecframe.storage import WorkDir, broadcast_if_small
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, null ids included, whose id is not among the rejected ones.
+def _scored(docs: DataFrame, model: quality.QualityModel | toxicity.ToxicityModel, accepts: Callable[[float], bool]) -> DataFrame:
+    """The rows whose own text has an accepted score, whatever their ids."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    The rejected ids are written first: while they are few enough to be sent to every task, the texts stay where they are.
-    """
-    ids = WorkDir(docs.sparkSession, "corpus").materialize(rejected.select("doc_id").distinct(), "rejected")
-    return docs.join(broadcast_if_small(ids), "doc_id", "left_anti").select(docs.columns)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield b.filter(pa.array([accepts(shared.value.score(t)) for t in b.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; it learns from the labelled ones among them."""
     model = quality.fit_on_documents(docs, table(spark, sf_dir, "labels"))
-    return _without(docs, quality.score_quality(docs, model).filter(F.col("score") < QUALITY_FROM))
+    return _scored(docs, model, lambda score: score >= QUALITY_FROM)
 
 
 def drop_toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier rejects; it learns from the labelled ones among them."""
     model = toxicity.fit_on_documents(docs, table(spark, sf_dir, "labels"))
-    return _without(docs, toxicity.score_toxicity(docs, model).filter(F.col("score") >= TOXIC_FROM))
+    return _scored(docs, model, lambda score: score < TOXIC_FROM)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _without(docs, jaccard_join.near_texts(docs, WorkDir(spark, "near_texts")).filter("not kept"))
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Rows are told apart by a key of their own, written once, so null and repeated ids do no harm. The rejected keys are
+    written too: while they are few enough to be sent to every task, the texts stay where they are.
+    """
+    work = WorkDir(spark, "near_texts")
+    rows = work.materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    near = jaccard_join.near_texts(rows.select(F.col("_row").alias("doc_id"), "text"), work)
+    linked = near.filter("n_links > 0").select(F.col("doc_id").alias("_row"), "group_id").join(rows.select("_row", "doc_id"), "_row")
+    linked = work.materialize(linked, "linked")
+    first = linked.groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")).alias("first"))
+    rejected = work.materialize(linked.join(first.select("first._row"), "_row", "left_anti").select("_row"), "rejected")
+    return rows.join(broadcast_if_small(rejected), "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
