@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecframe.llm import jaccard_join, language, metric_join, packing, prefix_tokens, quality, toxicity, tree_bpe
+from vecframe.llm import (
+    jaccard_join, language, lm_scoring, metric_join, packing, phrases, prefix_tokens, quality, resampling, toxicity, tree_bpe,
+)
 from vecframe.llm.samples import remainder
 from vecframe.sources.tables import table
 from vecframe.storage import WorkDir
@@ -75,3 +77,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = remainder("doc_id", 4) == 2
     found = language.identify_language(docs, language.fit_on_documents(docs.filter(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words of each language."""
+    return phrases.mine_phrases(table(spark, folder, "documents"), WorkDir(spark, "phrases"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, those that resemble the benchmark's texts first."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 10, WorkDir(spark, "resampling"))
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from four of five folds."""
+    docs, held_out = table(spark, folder, "documents"), remainder("doc_id", 5) == 1
+    scored = lm_scoring.score_texts(docs, ~held_out, _tokenizer("piece_bpe_32k.model"), WorkDir(spark, "probabilities"))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
