@@ -29,13 +29,19 @@ def _scored(docs: DataFrame, model: quality.QualityModel | toxicity.ToxicityMode
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects; it learns from the labelled ones among them."""
+    """Drop documents that the quality classifier rejects; it learns from the labelled ones among them.
+
+    Null and empty texts get the score of a text without features and stay or go by it, all alike.
+    """
     model = quality.fit_on_documents(docs, table(spark, sf_dir, "labels"))
     return _scored(docs, model, lambda score: score >= QUALITY_FROM)
 
 
 def drop_toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the toxicity classifier rejects; it learns from the labelled ones among them."""
+    """Drop documents that the toxicity classifier rejects; it learns from the labelled ones among them.
+
+    Null and empty texts get the score of a text without words, which is that of an ordinary text.
+    """
     model = toxicity.fit_on_documents(docs, table(spark, sf_dir, "labels"))
     return _scored(docs, model, lambda score: score < TOXIC_FROM)
 
@@ -46,18 +52,23 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Rows are told apart by a key of their own, written once, so null and repeated ids do no harm. The rejected keys are
     written too: while they are few enough to be sent to every task, the texts stay where they are.
     """
-    work = WorkDir(spark, "near_texts")
-    rows = work.materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    near = jaccard_join.near_texts(rows.select(F.col("_row").alias("doc_id"), "text"), work)
-    linked = near.filter("n_links > 0").select(F.col("doc_id").alias("_row"), "group_id").join(rows.select("_row", "doc_id"), "_row")
+    work, key = WorkDir(spark, "near_texts"), "_row"
+    while key in docs.columns:
+        key += "_"
+    rows = work.materialize(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
+    near = jaccard_join.near_texts(rows.select(F.col(key).alias("doc_id"), "text"), work)
+    linked = near.filter("n_links > 0").select(F.col("doc_id").alias(key), "group_id").join(rows.select(key, "doc_id"), key)
     linked = work.materialize(linked, "linked")
-    first = linked.groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")).alias("first"))
-    rejected = work.materialize(linked.join(first.select("first._row"), "_row", "left_anti").select("_row"), "rejected")
-    return rows.join(broadcast_if_small(rejected), "_row", "left_anti").select(docs.columns)
+    first = linked.groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", key)).alias("first"))
+    rejected = work.materialize(linked.join(first.select(f"first.{key}"), key, "left_anti").select(key), "rejected")
+    return rows.join(broadcast_if_small(rejected), key, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign every part of the remaining documents to a training sequence, measured in tokens."""
+    """Assign every part of the remaining documents to a training sequence, measured in tokens.
+
+    Null and empty texts are one empty part.
+    """
     return pack_texts(docs, WorkDir(spark, "packing"))
 
 

@@ -107,3 +107,12 @@ def test_connected_follows_long_chains(spark, work):
     edges = spark.createDataFrame([(i * 7 % n, (i * 7 + 7) % n) for i in range(n - 1)] + [(1000, 1000), (2000, 1999)], "x long, y long")
     got = {r["id"]: r["component"] for r in connected(edges, work).collect()}
     assert got == {i: 0 for i in range(1, n)} | {2000: 1999}
+
+
+@pytest.mark.parametrize("turned", [False, True])
+def test_an_id_on_two_texts_keeps_the_links_of_both(spark, work, turned):
+    first, second = "one two three four five six seven", " ".join(f"w{i}" for i in range(60))
+    rows = [(5, first), (5, second), (9, second), (12, second + " more"), (3, first)]
+    docs = spark.createDataFrame(rows[::-1] if turned else rows, "doc_id long, text string").coalesce(1)
+    found = sorted((r["doc_id"], r["group_id"], r["n_links"]) for r in jaccard_join.near_texts(docs, work).collect())
+    assert found == [(3, 3, 1), (5, 3, 1), (5, 5, 2), (9, 5, 2), (12, 5, 2)]

@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from vecframe.llm import fingerprints, language, packing, prefix_tokens, quality, queries, toxicity, tree_bpe, warc
+from vecframe.llm import fingerprints, jaccard_join, language, packing, prefix_tokens, quality, queries, token_lengths, toxicity, tree_bpe, warc
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
@@ -180,3 +180,29 @@ def test_classifiers_on_held_out_and_odd_texts():
         assert 0 <= fit([], []).score(None) <= 1 and fit(["a"], [1]).score("b") > 0.5
         assert all(0 <= fit(["a b", "c d"], [0, 1]).score(t) <= 1 for t in ODD)
     assert language.fit([], []).predict("a") == ("und", 0.0, True)
+
+
+@needs_tokenizers
+def test_token_counts_beside_similar_words():
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    texts = [*ODD, *long_words(), "w z", "w\0 z", "w\0\0 z", "w", " ", "", "a ", " a", "a  ", "b\0", "b"]  # U+0000 stands beside shorter words
+    counter = prefix_tokens.PrefixCounter(path)
+    expected = [len(counter.model.encode(t or "")) for t in texts]
+    assert [int(ends[-1]) if len(ends) else 0 for _, ends in counter.word_ends(texts)] == expected
+    assert token_lengths.WordCounter(path).counts([t if t is None else t.encode() for t in texts]).tolist() == expected
+
+
+@needs_tokenizers
+def test_ids_stay_exact_beside_nulls(spark, work):
+    large = 2**60 + 1  # no floating-point number holds it
+    rows = spark.createDataFrame([(large, "One text of words", "x", "x", 5), (None, "Another text", None, "x", 3)],
+                                 "doc_id long, text string, edited string, other string, length int").coalesce(1)
+    pieces, words = (os.path.join(TOKENIZERS, name) for name in ("piece_bpe_32k.model", "word_bpe_49k.json"))
+    results = {
+        "packing": packing.pack(rows, (4, 8)), "lengths": token_lengths.token_lengths(rows, pieces), "fingerprints": fingerprints.fingerprint(rows),
+        "versions": fingerprints.compare_versions(rows), "prefixes": prefix_tokens.count_tokens(rows, pieces), "toxicity": toxicity.score_toxicity(rows, toxicity.fit([], [])),
+        "near": jaccard_join.near_texts(rows, work), "quality": quality.score_quality(rows, quality.fit([], [])), "ids": tree_bpe.encode_texts(rows, words),
+        "digests": tree_bpe.token_digests(rows, words), "language": language.identify_language(rows, language.fit(["ein text"], ["de"])),
+    }
+    for name, found in results.items():
+        assert {r["doc_id"] for r in found.collect()} == {large, None}, name

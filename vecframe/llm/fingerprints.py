@@ -8,13 +8,11 @@ is kept with its position; of equal ones the rightmost. Two texts that share a p
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from vecframe.llm.chars import codes, mix
+from vecframe.llm.rows import add_columns
 
 GRAM, WINDOW = 16, 32
 _BASE = 0x9E3779B97F4A7C15
@@ -72,12 +70,11 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 def fingerprint(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``hashes`` and ``positions`` of every row's whole text; null and empty texts have none."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            found = [winnow(t) for t in b["text"]]
-            yield pd.DataFrame({"doc_id": b["doc_id"], "hashes": [h.astype(np.int64) for h, _ in found], "positions": [p for _, p in found]})
+    def compute(texts: list[str | None]) -> list:
+        found = [winnow(t) for t in texts]
+        return [[h.astype(np.int64) for h, _ in found], [p for _, p in found]]
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, hashes array<long>, positions array<long>")
+    return add_columns(docs.select("doc_id", "text"), {"hashes": "array<long>", "positions": "array<long>"}, compute)
 
 
 def compare_versions(docs: DataFrame) -> DataFrame:
@@ -87,17 +84,16 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     ``edited_sha256`` is the digest of the whole edited text in UTF-8, to check which text was compared.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = {}  # the text that was compared as another one often comes next
-        for b in batches:
-            rows = []
-            for doc_id, text, edited, other in zip(b["doc_id"], b["text"], b["edited"], b["other"]):
-                own = seen[text] if text in seen else winnow(text)[0]
-                after, beside = winnow(edited)[0], winnow(other)[0]
-                seen = {other: beside}
-                whole = hashlib.sha256((edited or "").encode()).hexdigest()
-                rows.append((doc_id, len(text or ""), whole, as_text(own), as_text(after), likeness(own, after), likeness(own, beside)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
-
-    return docs.select("doc_id", "text", "edited", "other").mapInPandas(
-        run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+    def compute(texts: list[str | None], edited: list[str | None], others: list[str | None]) -> list:
+        seen, rows = {}, []  # the text that was compared as another one often comes next
+        for text, changed, other in zip(texts, edited, others):
+            own = seen[text] if text in seen else winnow(text)[0]
+            after, beside = winnow(changed)[0], winnow(other)[0]
+            seen = {other: beside}
+            whole = hashlib.sha256((changed or "").encode()).hexdigest()
+            rows.append((len(text or ""), whole, as_text(own), as_text(after), likeness(own, after), likeness(own, beside)))
+        return list(zip(*rows))
+
+    return add_columns(docs.select("doc_id", "text", "edited", "other"), {
+        "n_chars": "long", "edited_sha256": "string", "fingerprint": "string", "edited_fingerprint": "string", "near_edited": "double", "near_next": "double",
+    }, compute)

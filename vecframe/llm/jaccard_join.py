@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vecframe.llm.chars import mix, shingles, word_hashes
 from vecframe.llm.components import connected, local_roots
+from vecframe.llm.rows import add_columns
 from vecframe.storage import WorkDir, broadcast_if_small
 
 SIMILARITY = 0.8
@@ -49,21 +50,18 @@ def sketch(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (mixed[:TOKENS] >> np.uint64(32)).astype(np.uint32), np.packbits((mixed & np.uint64(1)).astype(bool))
 
 
-def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Two keys that equal sets share, and tokens and sketch."""
-    for b in batches:
-        rows = []
-        for text in b["text"]:
-            found = shingles(word_hashes(text), SHINGLE_WORDS)
-            if len(found):
-                tokens, bits = sketch(found)
-                keys = found.sum(), mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum()
-                rows.append((*(int(k.astype(np.int64)) for k in keys), tokens.tobytes(), bits.tobytes()))
-            else:
-                rows.append((None, None, None, None))
-        out = pd.DataFrame(rows, columns=["k1", "k2", "tokens", "bits"]).astype({"k1": "Int64", "k2": "Int64"})
-        out.insert(0, "doc_id", b["doc_id"].to_numpy())
-        yield out
+def _keys(found: np.ndarray) -> tuple[int, int]:
+    """Two numbers that equal sets share."""
+    return int(found.sum().astype(np.int64)), int(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum().astype(np.int64))
+
+
+def _describe(texts: list[str | None]) -> list:
+    """Keys, tokens and sketch of each text; all null without a word."""
+    rows = []
+    for text in texts:
+        found = shingles(word_hashes(text), SHINGLE_WORDS)
+        rows.append((*_keys(found), *(x.tobytes() for x in sketch(found))) if len(found) else (None,) * 4)
+    return list(zip(*rows))
 
 
 def _children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,35 +187,40 @@ def near_texts(docs: DataFrame, work: WorkDir) -> DataFrame:
     ``n_links`` counts the other documents with a similarity of at least 0.8, ``group_id`` is the smallest
     doc_id reachable over such links and ``kept`` marks the document of that id. Texts
     without a word, null ones included, link with nothing. Texts of fewer than five words have one shingle.
-    Rows that share a doc_id count as one document with the links of all. A row without one is in no count,
-    gets the group of its text and is neither kept nor not.
+    Rows with the same id and text count as one document; the same id on different texts means documents of their own. A
+    row without an id is in no count, gets the group of its text and is neither kept nor not.
     """
-    described = work.materialize(docs.select("doc_id", "text").mapInPandas(
-        _describe, "doc_id long, k1 long, k2 long, tokens binary, bits binary"), "sets")
+    described = work.materialize(add_columns(docs.select("doc_id", "text"), {"k1": "long", "k2": "long", "tokens": "binary", "bits": "binary"}, _describe), "sets")
     usable = described.filter("doc_id is not null and k1 is not null")
-    copies = usable.groupBy("k1", "k2").agg(F.min("doc_id").alias("doc_id"), F.count_distinct("doc_id").alias("copies"))
-    copies = work.materialize(copies, "copies")
-    sets = work.materialize(usable.join(copies.select("doc_id", "k1", "k2"), ["doc_id", "k1", "k2"], "left_semi")
-                            .dropDuplicates(["doc_id"]), "distinct")
+    copies = usable.groupBy("k1", "k2").agg(F.min("doc_id").alias("least"), F.count_distinct("doc_id").alias("copies"))
+    # Each distinct set has a number of its own; below, ``doc_id`` is that number.
+    copies = work.materialize(copies.withColumn("doc_id", F.monotonically_increasing_id()), "copies")
+    first = copies.select(F.col("least"), "k1", "k2", F.col("doc_id").alias("number"))
+    sets = usable.withColumnRenamed("doc_id", "least").join(first, ["least", "k1", "k2"]).select(F.col("number").alias("doc_id"), "tokens", "bits")
+    sets = work.materialize(sets.dropDuplicates(["doc_id"]), "distinct")
     families = connected(_families(sets, work), work)
     families = families.union(families.select("component", "component").distinct())
     sizes = families.groupBy("component").agg(F.count("*").alias("size"))
-    members = work.materialize(families.join(sizes, "component").join(copies.select(F.col("doc_id").alias("id"), "k1", "k2", "copies"), "id"), "members")
+    members = work.materialize(families.join(sizes, "component").join(copies.withColumnRenamed("doc_id", "id"), "id"), "members")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            found = [shingles(word_hashes(t), SHINGLE_WORDS).tobytes() for t in b.pop("text")]
-            yield b.assign(found=found)
+            found = [shingles(word_hashes(t), SHINGLE_WORDS) for t in b.pop("text")]
+            # An id may stand on other texts too.
+            own = [_keys(f) == key for f, key in zip(found, zip(b.pop("k1"), b.pop("k2")))]
+            yield b.assign(found=[f.tobytes() for f in found])[own]
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(broadcast_if_small(members), "id")
-    whole = texts.selectExpr("id as doc_id", "component", "size", "copies", "text").mapInPandas(
+    texts = docs.select(F.col("doc_id").alias("least"), "text").join(broadcast_if_small(members), "least")
+    whole = texts.selectExpr("id as doc_id", "component", "size", "copies", "k1", "k2", "text").mapInPandas(
         read, "doc_id long, component long, size long, copies long, found binary").dropDuplicates(["doc_id"])
     tiles = _tiles(whole, ["component"], "size", FAMILY)
     exact = work.materialize(tiles.mapInPandas(_by_group(["component", "i", "j"], _similar_sets), "doc_id long, links long, other long"), "exact")
     links = exact.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    groups = connected(exact.select("doc_id", "other"), work)
-    of_set = copies.join(links, "doc_id", "left").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "k1", "k2", F.coalesce("component", "doc_id").alias("group_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    groups = connected(exact.select("doc_id", "other"), work).toDF("doc_id", "component")
+    grouped = copies.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    named = grouped.groupBy("component").agg(F.min("least").alias("group_id"))
+    of_set = grouped.join(links, "doc_id", "left").join(named, "component").select(
+        "k1", "k2", "group_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     group = F.coalesce("group_id", "doc_id")
     return described.select("doc_id", "k1", "k2").join(of_set, ["k1", "k2"], "left").select(
         "doc_id", group.alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), (group == F.col("doc_id")).alias("kept"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecframe.llm.chars import codes, grams, is_word
+from vecframe.llm.rows import add_columns
 from vecframe.llm.samples import labelled_texts
 
 BITS = 13
@@ -122,10 +123,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # CENTROIDS vectors a language, 32 kB each
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            found = pd.DataFrame([shared.value.predict(t) for t in b["text"]], columns=["lang_pred", "score", "rejected"])
-            found.insert(0, "doc_id", b["doc_id"].to_numpy())
-            yield found
+    def compute(texts: list[str | None]) -> list:
+        return list(zip(*map(shared.value.predict, texts)))
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, lang_pred string, score double, rejected boolean")
+    return add_columns(docs.select("doc_id", "text"), {"lang_pred": "string", "score": "double", "rejected": "boolean"}, compute)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +67,7 @@ def pack(items: DataFrame, capacities: tuple[int, ...]) -> DataFrame:
 
     Returns ``doc_id``, ``part``, ``start``, ``length``, ``sequence_id`` and ``capacity``. An item longer
     than the largest capacity is cut into parts of that size and a rest. Items of length 0 or null are one
-    empty part. Repeated rows are packed as often as they come.
+    empty part. Repeated rows are packed as often as they come. ``items`` should be a written table, as it is read twice.
     """
     if not capacities or min(capacities) < 1:
         raise ValueError("capacities must be positive")
@@ -78,11 +78,13 @@ def pack(items: DataFrame, capacities: tuple[int, ...]) -> DataFrame:
         "doc_id", "part", (F.col("part") * longest).alias("start"), F.least(F.lit(longest), F.col("total") - F.col("part") * longest).alias("length"))
     shares = max(1, -(-items.select(F.sum(parts)).first()[0] // SHARE)) if not items.isEmpty() else 1
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "part"], ascending=[False, True, True], kind="stable")
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("part", "ascending")])
         own, capacity = best_fit(rows["length"].to_numpy(), capacities)
-        return rows.assign(sequence_id=rows["share"] * (1 << 32) + own, capacity=capacity[own]).drop(columns="share")
+        number = pa.array(rows["share"].to_numpy() * (1 << 32) + own)
+        return rows.drop_columns("share").append_column("sequence_id", number).append_column("capacity", pa.array(capacity[own]))
 
-    share = F.pmod(F.xxhash64("doc_id", "part"), F.lit(shares))
-    return pieces.withColumn("share", share).groupBy("share").applyInPandas(
+    # The row number spreads rows that share an id.
+    share = F.pmod(F.xxhash64("doc_id", "part", F.monotonically_increasing_id()), F.lit(shares))
+    return pieces.withColumn("share", share).groupBy("share").applyInArrow(
         run, "doc_id long, part long, start long, length long, sequence_id long, capacity long")

@@ -26,9 +26,9 @@ from vecframe.llm.words import Vocabulary, spans
 from vecframe.storage import WorkDir
 
 # Entries of a leaf before it bursts, and of all leaves before subtrees are spilled.
-BURST, ROOM = 100_000, 1_000_000
+BURST, ROOM = 100_000, 400_000
 # Known words of a task before it starts afresh, and bytes of text that are split into words at once.
-VOCABULARY, PORTION = 1_000_000, 2_000_000
+VOCABULARY, PORTION = 400_000, 2_000_000
 # Bits of the table of frequent phrases; 8 megabytes are sent to every task.
 BITS = 1 << 26
 UNKNOWN = "und"

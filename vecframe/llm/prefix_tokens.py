@@ -13,11 +13,12 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vecframe.llm.chars import codes, mix
+from vecframe.llm.rows import add_columns
 
 SPACE = "▁"
 # Stands in no vocabulary; pieces behind it are encoded as if nothing preceded them.
@@ -107,7 +108,9 @@ class PrefixCounter:
         place, alike = np.arange(len(words)), np.ones(len(words), bool)
         alike[0] = False
         for end in range(1, len(sums)):
-            alike[1:] &= c[end - 1, 1:] == c[end - 1, :-1]
+            # Alike only as far as both words reach: a missing character is not U+0000.
+            reach = size >= end
+            alike[1:] &= (c[end - 1, 1:] == c[end - 1, :-1]) & reach[1:] & reach[:-1]
             left = np.flatnonzero(~alike & (size >= end))
             for length in range(min(end, self.longest), 0, -1):
                 at = self._find(sums[end][left] - sums[end - length][left] * _POWERS[length])
@@ -213,16 +216,13 @@ def count_tokens(docs: DataFrame, model: str, budget: int = 4096) -> DataFrame:
     ones. ``fitting_chars`` is the length of the longest prefix with at most ``budget`` tokens.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = counter(model)
-        for b in batches:
-            texts, rows = b["text"].tolist(), []
-            for text, (words, ends) in zip(texts, own.word_ends(texts)):
-                tokens = int(ends[-1]) if len(ends) else 0
-                rows.append((tokens, len(text or "") if tokens <= budget else own.fitting(words, ends, budget)))
-            out = pd.DataFrame(rows, columns=["n_tokens", "fitting_chars"])
-            out.insert(0, "doc_id", b["doc_id"].to_numpy())
-            yield out.assign(n_bytes=b["n_bytes"].to_numpy(), over_limit=out["n_tokens"] > budget)
-
-    return docs.selectExpr("doc_id", "text", "coalesce(octet_length(text), 0) as n_bytes").mapInPandas(
-        run, "doc_id long, n_bytes long, n_tokens long, over_limit boolean, fitting_chars long")
+    def compute(texts: list[str | None]) -> list:
+        own, tokens, fitting = counter(model), [], []
+        for text, (words, ends) in zip(texts, own.word_ends(texts)):
+            tokens.append(int(ends[-1]) if len(ends) else 0)
+            fitting.append(len(text or "") if tokens[-1] <= budget else own.fitting(words, ends, budget))
+        return [tokens, fitting]
+
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = add_columns(docs.select("doc_id", size.alias("n_bytes"), "text"), {"n_tokens": "long", "fitting_chars": "long"}, compute, ["doc_id", "n_bytes"])
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > budget).alias("over_limit"), "fitting_chars")

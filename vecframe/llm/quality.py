@@ -9,13 +9,11 @@ bucket.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from vecframe.llm.chars import codes, grams, mix, span_hashes, word_spans
+from vecframe.llm.rows import add_columns
 from vecframe.llm.samples import labelled_texts
 
 BITS = 17
@@ -90,8 +88,4 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 2**BITS numbers, half a megabyte
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "score": [shared.value.score(t) for t in b["text"]]})
-
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, score double")
+    return add_columns(docs.select("doc_id", "text"), {"score": "double"}, lambda texts: [[shared.value.score(t) for t in texts]])

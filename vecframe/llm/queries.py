@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecframe.llm import (
-    jaccard_join, language, lm_scoring, metric_join, packing, phrases, prefix_tokens, quality, resampling, toxicity, tree_bpe,
+    jaccard_join, language, lm_scoring, metric_join, packing, phrases, prefix_tokens, quality, resampling, token_lengths, toxicity, tree_bpe,
 )
 from vecframe.llm.samples import remainder
 from vecframe.sources.tables import table
@@ -25,7 +25,7 @@ def _tokenizer(name: str) -> str:
 
 def pack_texts(docs: DataFrame, work: WorkDir) -> DataFrame:
     """Every document's parts, packed into token sequences of five permitted lengths."""
-    counted = prefix_tokens.count_tokens(docs, _tokenizer("piece_bpe_32k.model")).select("doc_id", F.col("n_tokens").alias("length"))
+    counted = token_lengths.token_lengths(docs, _tokenizer("piece_bpe_32k.model"))
     return packing.pack(work.materialize(counted, "lengths"), SEQUENCE_TOKENS)  # written, as packing reads the lengths more than once
 
 

@@ -14,14 +14,15 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, normalizers
 
+from vecframe.llm.rows import add_columns
+
 # Characters of a leaf, of a word that is encoded whole at a join, and of the first window in a longer one.
 LEAF, WHOLE, WINDOW = 4096, 64, 32
 # Remembered words, and characters of texts whose leaves are encoded together.
-REMEMBERED, PORTION = 250_000, 1_000_000
+REMEMBERED, PORTION = 350_000, 1_000_000
 
 
 # Tokens of a stretch of text between spaces: their number, ids and pieces, each joined by one space. Plain
@@ -51,6 +52,7 @@ class TreeEncoder:
         if self._ids("a b") != self._ids("a") + self._ids("b") or any(" " in t for t in self.special):
             raise ValueError("the tokenizer must drop the spaces between words")
         self.words: dict[str, Word] = {"": (0, "", "")}
+        self.older: dict[str, Word] = {}  # the generation before, from which words in use are taken over
 
     def _ids(self, text: str) -> list[int]:
         return self.whole.encode(text, add_special_tokens=False).ids
@@ -61,8 +63,13 @@ class TreeEncoder:
 
     def _learn(self, words: set[str]) -> None:
         if len(self.words) > REMEMBERED:
-            self.words = {"": self.words[""]}
-        new = [w for w in words if w not in self.words]
+            self.words, self.older = {"": self.words[""]}, self.words
+        new = []
+        for w in words - self.words.keys():
+            if (known := self.older.get(w)) is None:
+                new.append(w)
+            else:
+                self.words[w] = known
         # Spaces separate words for the tokenizer too, so many words go through it as one text.
         parts = [new[i : i + 1000] for i in range(0, len(new), 1000)]
         for part, found in zip(parts, self.whole.encode_batch([" ".join(p) for p in parts], add_special_tokens=False)):
@@ -157,13 +164,12 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     ``tokenizer`` is the path of a tokenizer file that all executors can read.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compute(texts: list[str | None]) -> list:
         own = encoder(tokenizer)
-        for b in batches:
-            found = [([int(i) for w in words for i in w[1].split()], own.decode(words)) for words in own.encode(b["text"].tolist())]
-            yield pd.DataFrame({"doc_id": b["doc_id"], "ids": [x for x, _ in found], "decoded": [x for _, x in found]})
+        found = [([int(i) for w in words for i in w[1].split()], own.decode(words)) for words in own.encode(texts)]
+        return [[ids for ids, _ in found], [text for _, text in found]]
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>, decoded string")
+    return add_columns(docs.select("doc_id", "text"), {"ids": "array<int>", "decoded": "string"}, compute)
 
 
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -172,13 +178,9 @@ def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     The ids are hashed as decimal numbers joined by one space; null texts have no tokens.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compute(texts: list[str | None]) -> list:
         own, digest = encoder(tokenizer), lambda text: hashlib.sha256(text.encode("utf-8", "replace")).hexdigest()
-        for b in batches:
-            rows = [(sum([w[0] for w in words]), digest(" ".join([w[1] for w in words if w[0]])), digest(own.decode(words)))
-                    for words in own.encode(b["text"].tolist())]
-            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            out.insert(0, "doc_id", b["doc_id"].to_numpy())
-            yield out
-
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        rows = [(sum([w[0] for w in words]), digest(" ".join([w[1] for w in words if w[0]])), digest(own.decode(words))) for words in own.encode(texts)]
+        return list(zip(*rows))
+
+    return add_columns(docs.select("doc_id", "text"), {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"}, compute)
