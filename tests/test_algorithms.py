@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 from vecframe.functions.vectors import flat_columns
 from vecframe.operators import binning, classification, clustering as C, metrics
 from vecframe.operators.sampling import holdout_split, sample_fraction, sample_k
-from vecframe.operators.vectors import check_dimensions, require_single_length, sum_vectors, unpivot_features
+from vecframe.operators.vectors import check_dimensions, require_single_length, sum_vectors
 
 
 # --- discretization ------------------------------------------------------------
 
-def _cells(spark, columns):
-    rows = [(d, float(v)) for d, col in enumerate(columns) for v in col]
-    return spark.createDataFrame(rows, "dim int, value double")
+def _columns(spark, columns):
+    names = [f"x{j}" for j in range(len(columns))]
+    return spark.createDataFrame([tuple(map(float, row)) for row in zip(*columns)], ", ".join(f"{n} double" for n in names)), names
 
 
 def test_cuts_and_bins_with_repeated_values(spark, work):
     dim0, dim1 = [1, 2, 3, 4, 5, 6, 7, 8], [5, 5, 5, 5, 5, 5, 9, 9]
-    cuts = binning.collect_cuts(binning.fit_cuts(_cells(spark, [dim0, dim1]), work, bins=4))
+    cuts = binning.collect_cuts(binning.fit_cuts(*_columns(spark, [dim0, dim1]), work, bins=4))
     assert cuts == {0: [3.0, 5.0, 7.0], 1: [5.0, 5.0, 9.0]}
     rows = spark.createDataFrame([(i, [float(a), float(b)]) for i, (a, b) in enumerate(zip(dim0, dim1))],
                                  "id long, features array<double>")
@@ -32,7 +32,7 @@ def test_cuts_and_bins_with_repeated_values(spark, work):
 
 def test_too_few_rows_is_an_error(spark, work):
     with pytest.raises(ValueError, match="at least 4"):
-        binning.fit_cuts(_cells(spark, [[1, 2, 3]]), work, bins=4)
+        binning.fit_cuts(*_columns(spark, [[1, 2, 3]]), work, bins=4)
 
 
 def test_bins_match_a_brute_force_count(spark, work):
@@ -40,7 +40,7 @@ def test_bins_match_a_brute_force_count(spark, work):
     values = np.round(rng.normal(size=(500, 3)), 1)  # rounding makes many ties
     df = spark.createDataFrame([(i, [float(x) for x in row]) for i, row in enumerate(values)],
                                "id long, features array<double>")
-    cuts = binning.collect_cuts(binning.fit_cuts(unpivot_features(df, "id"), work, bins=16))
+    cuts = binning.collect_cuts(binning.fit_cuts(df.select(*flat_columns("features", 3)), ["x0", "x1", "x2"], work, bins=16))
     step = 500 // 16
     for j in range(3):
         assert cuts[j] == [float(np.sort(values[:, j])[(i + 1) * step]) for i in range(15)]

@@ -9,8 +9,9 @@ cut falls in the lower bin and repeated cuts leave bins unused.
 Fitting sorts only the values near a cut. Quantile sketches give two values
 closely around every cut; counting the values between them tells exactly which
 of these brackets holds which target rank, however rough the sketch. Only the
-values inside such brackets, a few hundredths of all, are then ranked. Repeated values
-become one weighted row first, and a value is a cut for every target rank that it spans.
+values inside such brackets, a few hundredths of all, are then taken out of their
+rows and ranked. Repeated values become one weighted row first, and a value is a cut for every target
+rank that it spans. The features stay columns until then, so no table of single values is ever written.
 
 Applying cuts is a binary search per value on the JVM (Bucketizer), with
 the cut tables shipped inside the plan: ``dims * (B - 1)`` numbers.
@@ -22,9 +23,8 @@ import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecframe.storage import WorkDir
@@ -42,43 +42,25 @@ def _require_rows(totals: Mapping[int, int], bins: int) -> None:
 SKETCH_ERROR = 1e-4
 
 
-def _brackets(cells: DataFrame, bins: int) -> dict[int, np.ndarray]:
-    """Ascending values closely around the cuts of each dimension: at most ``2 * (bins - 1)``."""
+def _brackets(flat: DataFrame, names: Sequence[str], bins: int) -> dict[int, list[float]]:
+    """Ascending values closely around the cuts of each column: at most ``2 * (bins - 1)``."""
     around = [min(1.0, max(0.0, i / bins + side * SKETCH_ERROR)) for i in range(1, bins) for side in (-2, 2)]
-    found = cells.groupBy("dim").agg(F.percentile_approx("value", around, round(1 / SKETCH_ERROR)).alias("at"))
-    return {r["dim"]: np.unique(np.array(r["at"] or [], dtype=np.float64)) for r in found.collect()}
+    found = flat.agg(*(F.percentile_approx(n, around, round(1 / SKETCH_ERROR)).alias(n) for n in names)).first()
+    return {j: sorted(set(found[n] or [])) for j, n in enumerate(names)}
 
 
-def _bracket_of(edges: Mapping[int, np.ndarray]):
-    """How many of its dimension's edges lie below a value; nulls come first, as in a sort."""
+def fit_cuts(flat: DataFrame, names: Sequence[str], work: WorkDir, bins: int = DEFAULT_BINS) -> DataFrame:
+    """Exact cut points ``(dim, cut_index, cut)`` of the columns ``names``, which are dimensions 0, 1 and so on.
 
-    @F.pandas_udf("int")
-    def place(dim: pd.Series, value: pd.Series) -> pd.Series:
-        found = np.zeros(len(dim), np.int32)
-        for d in dim.unique():
-            own = (dim == d).to_numpy()
-            found[own] = np.searchsorted(edges[d], value[own].to_numpy())
-        return pd.Series(found)
-
-    return F.when(F.col("value").isNull(), 0).otherwise(place("dim", "value"))
-
-
-def fit_cuts(
-    cells: DataFrame, work: WorkDir, bins: int = DEFAULT_BINS, dim_col: str = "dim",
-    value_col: str = "value",
-) -> DataFrame:
-    """Exact cut points ``(dim, cut_index, cut)`` from ``(dim, value)`` cells.
-
-    Every cell counts, repeats included. Raises when a dimension has fewer
-    than ``bins`` cells.
+    Every row counts, repeats included; values must not be null. Raises when there are fewer than ``bins`` rows.
+    The rows are read three times, so they should come from a written or cached table.
     """
-    cells = cells.select(F.col(dim_col).cast("int").alias("dim"), F.col(value_col).cast("double").alias("value"))
-    placed = work.materialize(cells.withColumn("bracket", _bracket_of(_brackets(cells, bins))), "cells")
-    counts: dict[int, list[tuple[int, int]]] = {}
-    for r in placed.groupBy("dim", "bracket").agg(F.count(F.lit(1)).alias("n")).collect():
-        counts.setdefault(r["dim"], []).append((r["bracket"], r["n"]))
-    if not counts:
-        raise ValueError(f"equal-frequency cuts need at least {bins} rows per dimension; got none")
+    flat = flat.select(*(F.col(n).cast("double").alias(n) for n in names))
+    # A value's bracket is the number of bracket ends below it, which is what binning by these ends gives.
+    placed = apply_bins(flat.withColumn("_value", F.array(*names)), _brackets(flat, names, bins), F.array(*names), "_bracket").select("_value", "_bracket")
+    counts: dict[int, list[tuple[int, int]]] = {j: [] for j in range(len(names))}
+    for r in placed.select(F.posexplode("_bracket").alias("dim", "bracket")).groupBy("dim", "bracket").count().collect():
+        counts[r["dim"]].append((r["bracket"], r["count"]))
     totals = {dim: sum(n for _, n in found) for dim, found in counts.items()}
     _require_rows(totals, bins)
 
@@ -90,14 +72,16 @@ def fit_cuts(
                 wanted.append((dim, bracket, before, step))
             before += n
     near = work.spark.createDataFrame(wanted, "dim int, bracket int, before long, step long")
-    weighted = placed.join(F.broadcast(near), ["dim", "bracket"]).groupBy(*near.columns, "value").agg(
-        F.count(F.lit(1)).alias("w"))
+    of_dim = {dim: [b for d, b, *_ in wanted if d == dim] for dim in counts}
+    inside = F.array_compact(F.array(*(
+        F.when(F.get("_bracket", j).isin(found), F.struct(F.lit(j).alias("dim"), F.get("_bracket", j).alias("bracket"), F.get("_value", j).alias("value")))
+        for j, found in of_dim.items())))
+    weighted = placed.select(F.inline(inside)).groupBy("dim", "bracket", "value").agg(F.count(F.lit(1)).alias("w")).join(F.broadcast(near), ["dim", "bracket"])
     upto = F.sum("w").over(Window.partitionBy("dim", "bracket").orderBy("value"))
     spans = weighted.withColumn("end", F.col("before") + upto).selectExpr(
         "dim", "value", "greatest((end - w + step - 1) div step, 1) AS first", f"least((end - 1) div step, {bins - 1}) AS last")
     cuts = [(r["dim"], i - 1, r["value"]) for r in spans.filter("first <= last").collect()
             for i in range(r["first"], r["last"] + 1)]
-    work.discard(placed)
     return work.spark.createDataFrame(sorted(cuts, key=lambda c: c[:2]), "dim int, cut_index int, cut double")
 
 
@@ -166,10 +150,10 @@ def _bucket_plan(cuts: Sequence[float]) -> tuple[list[float], list[int]]:
 
 
 def apply_bins(
-    df: DataFrame, cuts: Mapping[int, Sequence[float]], features: str = "features",
+    df: DataFrame, cuts: Mapping[int, Sequence[float]], features: str | Column = "features",
     bins_col: str = "bins",
 ) -> DataFrame:
-    """Replace ``features`` by ``bins``: a row-local projection with no shuffle.
+    """Replace ``features``, an array column or expression, by ``bins``: a row-local projection with no shuffle.
 
     Each value is placed by a binary search over its dimension's cuts (one
     Bucketizer pass over all dimensions), then mapped to its bin number.
@@ -187,7 +171,7 @@ def apply_bins(
     bins = F.array(
         *[F.get(F.lit(plans[j][1]), F.col(b_cols[j]).cast("int")) for j in dims]
     ).cast("array<int>")
-    return bucketed.withColumn(bins_col, bins).drop(features, *x_cols, *b_cols)
+    return bucketed.withColumn(bins_col, bins).drop(*([features] if isinstance(features, str) else []), *x_cols, *b_cols)
 
 
 def bin_occupancy(binned: DataFrame, dims: int, bins: int = DEFAULT_BINS,

@@ -132,13 +132,17 @@ def rank_features(spark: SparkSession, folder: str, out: str | None = None) -> D
     return ranked.select("event_id", F.col("dim").cast("int"), "value", "rank")
 
 
+def _cuts(events: DataFrame, work: WorkDir, bins: int) -> dict[int, list[float]]:
+    return binning.collect_cuts(binning.fit_cuts(events.select(*V.flat_columns("features", D)), V.flat_names(D), work, bins))
+
+
 def fit_cuts(spark: SparkSession, folder: str, bins: int = 64, fraction: float = 0.1, seed: int = 42,
              out: str | None = None) -> DataFrame:
     """64-bin equal-frequency cuts per dimension from a seeded sample of valid events."""
     work = work_dir(spark, "fit-cuts", out)
     events = tables.valid_events(spark, folder, ("event_id", "features"))
-    sample = events.filter(in_sample("event_id", fraction, seed))
-    return binning.fit_cuts(_cells(sample), work, bins)
+    sample = events.filter(in_sample("event_id", fraction, seed)).select(*V.flat_columns("features", D))
+    return binning.fit_cuts(work.materialize(sample, "sample"), V.flat_names(D), work, bins)
 
 
 def approx_fit_cuts(spark: SparkSession, folder: str, bins: int = 64, eps: float = 0.001) -> DataFrame:
@@ -151,7 +155,7 @@ def apply_bins(spark: SparkSession, folder: str, bins: int = 64, out: str | None
     """Valid events as bin numbers, with cuts fitted on every valid event."""
     work = work_dir(spark, "apply-bins", out)
     events = work.materialize(tables.valid_events(spark, folder), "events")
-    cuts = binning.collect_cuts(binning.fit_cuts(_cells(events), work, bins))
+    cuts = _cuts(events, work, bins)
     return binning.apply_bins(events, cuts).select("event_id", "label", "bins")
 
 
@@ -161,7 +165,7 @@ def discretize_sets(spark: SparkSession, folder: str, bins: int = 64, fraction:
     work = work_dir(spark, "discretize-sets", out)
     events = events_with_split(spark, folder, work).filter("_valid").select("event_id", "split", "label", "features")
     train_sample = events.filter((F.col("split") == "train") & in_sample("event_id", fraction, seed))
-    cuts = binning.collect_cuts(binning.fit_cuts(_cells(train_sample), work, bins))
+    cuts = _cuts(work.materialize(train_sample, "sample"), work, bins)
     binned = binning.apply_bins(events, cuts).select("event_id", "split", "label", "bins")
     for part in ("train", "test"):
         binned.filter(F.col("split") == part).write.mode("errorifexists").parquet(work.sub(f"binned_{part}"))
@@ -223,17 +227,20 @@ def saved_model_accuracy(spark: SparkSession, folder: str, out: str | None = Non
     return metrics.accuracy(classification.logistic_predict(flat, w))
 
 
+def _vote_accuracy(train: DataFrame, test: DataFrame, work: WorkDir, bins: int) -> DataFrame:
+    """Accuracy of the vote-count classifier with cuts and votes from the flat train events."""
+    cuts = binning.collect_cuts(binning.fit_cuts(train, V.flat_names(D), work, bins))
+    binned = lambda flat: binning.apply_bins(flat.select("event_id", "label", V.pack_columns(D).alias("features")), cuts)
+    model = classification.fit_votes(binned(train))
+    return metrics.accuracy(classification.predict_votes(model, binned(test), "event_id", keep=["label"]))
+
+
 def _accuracies(train: DataFrame, test: DataFrame, work: WorkDir, bins: int) -> DataFrame:
     """Accuracy of both classifiers, fitted on the flat train events: ``(model, correct, total, accuracy)``."""
     fit = classification.logistic_fit(train, D, ETA, LAM, TOL, MAX_ITER)
     logistic = metrics.accuracy(classification.logistic_predict(test, fit.weights))
 
-    packed = V.pack_columns(D).alias("features")
-    train_v = train.select("event_id", "label", packed)
-    cuts = binning.collect_cuts(binning.fit_cuts(_cells(train_v), work, bins))
-    model = classification.fit_votes(binning.apply_bins(train_v, cuts))
-    test_b = binning.apply_bins(test.select("event_id", "label", packed), cuts)
-    votes = metrics.accuracy(classification.predict_votes(model, test_b, "event_id", keep=["label"]))
+    votes = _vote_accuracy(train, test, work, bins)
     return logistic.select(F.lit("logistic").alias("model"), "*").unionByName(
         votes.select(F.lit("naive_bayes").alias("model"), "*")
     )
@@ -263,3 +270,47 @@ def cross_validate_classifiers(spark: SparkSession, folder: str, folds: int = 5,
         found += [(r["model"], fold, r["correct"], r["total"], r["accuracy"]) for r in scores.collect()]
     flat.unpersist()
     return spark.createDataFrame(found, "model string, fold int, correct long, total long, accuracy double")
+
+
+def choose_bins(spark: SparkSession, folder: str, choices: tuple[int, ...] = (2, 4, 8, 16, 32, 64, 128, 256), out: str | None = None) -> DataFrame:
+    """Held-out accuracy of the vote-count classifier for several numbers of bins: ``(bins, correct, total, accuracy)``.
+
+    Cuts come from all train events. A number of bins beyond that of train events gives no row.
+    """
+    work = work_dir(spark, "choose-bins", out)
+    train, test = split_flat_events(spark, folder, work)
+    most = train.count()
+    found = [(b, *_vote_accuracy(train, test, work, b).first()) for b in choices if b <= most]
+    return spark.createDataFrame(found, "bins int, correct long, total long, accuracy double")
+
+
+def tune_logistic(spark: SparkSession, folder: str, factors: tuple[float, ...] = (0.03, 0.1, 0.3), tols: tuple[float, ...] = (0.075, 0.01),
+                  every: int = 5, out: str | None = None) -> DataFrame:
+    """Choose the step size and tolerance of the logistic fit on validation events; the chosen weights are written.
+
+    By position among all event ids, one of ``every`` events is for the test, the next for validation and the rest for training.
+    The step is ``factor`` over the number of train events. Most validation events predicted right wins, then fewest
+    iterations, the smallest factor and the largest tolerance. Only the chosen row has a test accuracy.
+    """
+    work = work_dir(spark, "tune-logistic", out)
+    raw = tables.table(spark, folder, "collisions").select("event_id", "label", "features")
+    distinct = tables.distinct_events(raw).withColumn("_valid", tables.valid_event())
+    place = F.pmod("_at", F.lit(every)).cast("int").alias("place")
+    flat = flat_events(exact_ranks(distinct, ["event_id"], work, rank_col="_at").filter("_valid").select("label", "features", place), ("label", "place"))
+    train, validation, test = flat.filter("place > 1"), flat.filter("place = 1"), flat.filter("place = 0")
+    n = train.count()
+    tried = []
+    for factor in factors:
+        for tol in tols:
+            fit = classification.logistic_fit(train, D, factor / max(1, n), LAM, tol, MAX_ITER)
+            correct, total, accuracy = metrics.accuracy(classification.logistic_predict(validation, fit.weights)).first()
+            tried.append(((-correct, fit.iterations, factor, -tol), fit, total, accuracy))
+    best = min(tried, key=lambda t: t[0])
+    weights = spark.createDataFrame(list(enumerate(best[1].weights)), "dim int, weight double")
+    weights.write.mode("errorifexists").parquet(work.sub("weights"))
+    tested = metrics.accuracy(classification.logistic_predict(test, best[1].weights)).first()["accuracy"]
+    flat.unpersist()
+    rows = [(factor, -tol, iterations, -correct, total, accuracy, t is best, tested if t is best else None)
+            for t in tried for (correct, iterations, factor, tol), _, total, accuracy in [t]]
+    return spark.createDataFrame(
+        rows, "factor double, tol double, iterations int, correct long, total long, accuracy double, chosen boolean, test_accuracy double")

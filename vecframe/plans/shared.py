@@ -9,7 +9,6 @@ from vecframe.functions import vectors as V
 from vecframe.functions.hashing import in_sample
 from vecframe.operators import binning, classification, clustering as C
 from vecframe.operators.ranking import exact_ranks
-from vecframe.operators.vectors import unpivot_features
 from vecframe.plans.common import work_dir
 from vecframe.sources import tables
 from vecframe.sources.tables import EMBEDDING_DIMS
@@ -84,8 +83,7 @@ def naive_bayes_embedding_derived(spark: SparkSession, folder: str, bins: int =
     work = work_dir(spark, "votes-embeddings", out)
     flat = _derived(_embeddings(spark, folder, work, SMALL_DIMS, keep=("vec_id",)))
     vec = flat.select("vec_id", "label", "split", V.pack_columns(SMALL_DIMS).alias("features"))
-    train = vec.filter("split = 'train'")
-    cuts = binning.collect_cuts(binning.fit_cuts(unpivot_features(train, "vec_id"), work, bins))
+    cuts = binning.collect_cuts(binning.fit_cuts(flat.filter("split = 'train'"), V.flat_names(SMALL_DIMS), work, bins))
     binned = binning.apply_bins(vec, cuts)
     model = classification.fit_votes(binned.filter("split = 'train'"))
     test = binned.filter("split = 'test'")
@@ -103,8 +101,7 @@ def fit_cuts_orders(spark: SparkSession, folder: str, bins: int = 64, fraction:
     work = work_dir(spark, "cuts-orders", out)
     orders = tables.table(spark, folder, "orders").select("o_orderkey", "o_totalprice")
     kept = orders.filter(V.is_finite(F.col("o_totalprice")) & in_sample("o_orderkey", fraction, seed))
-    cells = kept.select(F.lit(0).alias("dim"), F.col("o_totalprice").alias("value"))
-    return binning.fit_cuts(cells, work, bins).select("cut_index", "cut")
+    return binning.fit_cuts(work.materialize(kept, "sample"), ["o_totalprice"], work, bins).select("cut_index", "cut")
 
 
 # Line-item measures used as the four dimensions, in dimension order.
@@ -119,9 +116,7 @@ def fit_cuts_lineitem(spark: SparkSession, folder: str, bins: int = 64, out: str
     for m in LINEITEM_MEASURES:
         check = V.is_finite(F.col(m).cast("double"))
         ok = check if ok is None else ok & check
-    vec = items.filter(ok).select(F.array(*[F.col(m).cast("double") for m in LINEITEM_MEASURES]).alias("v"))
-    cells = vec.select(F.posexplode("v").alias("dim", "value"))
-    return binning.fit_cuts(cells, work, bins)
+    return binning.fit_cuts(items.filter(ok), LINEITEM_MEASURES, work, bins)  # a Parquet scan with a filter, cheap to repeat
 
 
 def rank_event_values(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecframe.functions.vectors import finite_vector, vector_problem
+from vecframe.functions.vectors import finite_vector, flat_columns, pack_columns, vector_problem
 
 EVENT_DIMS = 18
 POINT_DIMS = 8
@@ -49,13 +49,21 @@ def distinct_events(df: DataFrame, id_col: str = "event_id") -> DataFrame:
     return df.dropDuplicates([id_col])
 
 
+def _distinct_vectors(df: DataFrame, id_col: str, d: int) -> DataFrame:
+    """One row per id. The features are columns meanwhile, so that a hash aggregate can hold them and nothing is sorted."""
+    if "features" not in df.columns:
+        return df.dropDuplicates([id_col])
+    rest = [c for c in df.columns if c != "features"]
+    return df.select(*rest, *flat_columns("features", d, "_x")).dropDuplicates([id_col]).select(*rest, pack_columns(d, "_x").alias("features"))
+
+
 def valid_events(
     spark: SparkSession, folder: str, columns: tuple[str, ...] = ("event_id", "label", "features"),
     d: int = EVENT_DIMS,
 ) -> DataFrame:
     """Valid distinct events of ``collisions`` with the requested columns."""
     raw = table(spark, folder, "collisions")
-    return distinct_events(raw.filter(valid_event(d=d)).select(*columns))
+    return _distinct_vectors(raw.filter(valid_event(d=d)).select(*dict.fromkeys(("event_id", *columns))), "event_id", d).select(*columns)
 
 
 def valid_points(
@@ -64,7 +72,8 @@ def valid_points(
 ) -> DataFrame:
     """Valid distinct points of ``points`` with the requested columns."""
     raw = table(spark, folder, "points")
-    return raw.filter(finite_vector("features", d)).select(*columns).dropDuplicates(["point_id"])
+    valid = raw.filter(finite_vector("features", d)).select(*dict.fromkeys(("point_id", *columns)))
+    return _distinct_vectors(valid, "point_id", d).select(*columns)
 
 
 def valid_embeddings(spark: SparkSession, folder: str, d: int = EMBEDDING_DIMS) -> DataFrame:
