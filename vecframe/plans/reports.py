@@ -95,3 +95,66 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.collect_list(F.when(F.col("reason").isNotNull(), F.struct("reason", "rejected"))).alias("reasons"))
     return files.select("source", "file_name", "file_lines", F.inline("reasons")).select(
         "source", "file_name", "reason", "rejected", "file_lines", (F.col("rejected") / F.col("file_lines")).alias("share"))
+
+
+def delivery_drift(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """How far each export's features lie from those of the earlier lines: ``(export, dim, n, ks)``.
+
+    ``ks`` is the largest difference between the shares of values up to any number. It is reached at a value of the
+    export or just below one, so only those places are looked up. An export is what follows the last dash of a file's name.
+    """
+    work = work_dir(spark, "delivery-drift", out)
+    d = text_lines.LABELED_DIMS
+    parse = lambda name, keep: text_lines.valid(text_lines.parse_labeled(tables.table(spark, folder, name), keep=keep))
+    export = F.regexp_replace(F.regexp_extract("file_name", r"(?s)([^-]*)\z", 1), r"\.csv\z", "")
+    known = work.materialize(parse("collision_lines", ("line_id",)).select("features"), "known")
+    new = work.materialize(parse("export_lines", ("file_name",)).select(export.alias("export"), "features"), "new")
+    total = known.count()
+    count = lambda rows, keys: rows.select(*keys, F.posexplode("features").alias("dim", "value")).groupBy(*keys, "dim", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Ranks over all values of a dimension, repeats as weights: how many earlier values lie below each.
+    own = work.materialize(count(new, ["export"]), "own")
+    both = count(known, []).withColumnRenamed("n", "w").unionByName(own.select("dim", "value", F.lit(0).cast("long").alias("w")))
+    below = exact_ranks(both.groupBy("dim", "value").agg(F.sum("w").alias("w")), ["value"], work, ["dim"], "w", "below")
+    within = exact_ranks(own, ["value"], work, ["export", "dim"], "n", "before")
+    sizes = new.groupBy("export").agg(F.count(F.lit(1)).alias("size"))
+    placed = within.join(below, ["dim", "value"]).join(sizes, "export")
+    share = lambda count: F.try_divide(count.cast("double"), F.lit(float(total)))
+    apart = F.greatest(F.abs(share(F.col("below")) - F.col("before") / F.col("size")),
+                       F.abs(share(F.col("below") + F.col("w")) - (F.col("before") + F.col("n")) / F.col("size")))
+    return placed.groupBy("export", F.col("dim").cast("int").alias("dim")).agg(F.max("size").alias("n"), F.max(apart).alias("ks"))
+
+
+def select_features(spark: SparkSession, folder: str, every: int = 5, out: str | None = None) -> DataFrame:
+    """Drop the dimension that the vote-count classifier misses least, again and again: ``(step, dropped, correct, test_correct, test_accuracy)``.
+
+    One of ``every`` train rows by id is a validation row and decides; the others are counted. Of equally
+    good dimensions the lowest is dropped. Each step is one pass over the validation rows.
+    """
+    work = work_dir(spark, "select-features", out)
+    train, test = tables.binned_sets(spark, folder)
+    ranked = work.materialize(exact_ranks(train, ["event_id"], work, rank_col="_at").withColumn("_held", F.pmod("_at", F.lit(every)) == 0), "train")
+    model = classification.fit_votes(ranked.filter("not _held"), inline=1_000_000)
+    labels, d = sorted(model.counts), len(next(iter(model.counts.values())))
+    # Every row gets the votes of each dimension for each class as columns.
+    votes = [F.coalesce(F.get(F.lit(model.counts[c][j]), F.get("bins", j)), F.lit(0)).cast("long").alias(f"v{j}_{i}") for i, c in enumerate(labels) for j in range(d)]
+    voted = lambda rows, name: work.materialize(rows.select("label", *votes), name, persist=True)
+    validation, test = voted(ranked.filter("_held"), "validation"), voted(test, "test")
+
+    def right(dims: list[int]) -> F.Column:
+        """Rows whose label has the most votes of these dimensions, or the lowest label among equals."""
+        sums = ", ".join("+".join(f"v{j}_{i}" for j in dims) for i in range(len(labels)))
+        best = f"array_position(array({sums}), array_max(array({sums})))"
+        return F.count_if(F.expr(f"label = element_at(array({', '.join(map(str, labels))}), cast({best} as int))"))
+
+    left = list(range(d))
+    steps = [(None, left, validation.agg(right(left)).first()[0])]
+    while len(left) > 1:
+        found = validation.agg(*(right([j for j in left if j != drop]) for drop in left)).first()
+        correct, drop = max(zip(found, left), key=lambda x: (x[0], -x[1]))
+        left = [j for j in left if j != drop]
+        steps.append((drop, left, correct))
+    tested = test.agg(F.count(F.lit(1)), *(right(dims) for _, dims, _ in steps)).first()
+    validation.unpersist()
+    test.unpersist()
+    rows = [(i, drop, correct, hits, hits / tested[0] if tested[0] else None) for i, ((drop, _, correct), hits) in enumerate(zip(steps, tested[1:]))]
+    return spark.createDataFrame(rows, "step int, dropped int, correct long, test_correct long, test_accuracy double")

@@ -15,7 +15,7 @@ from vecframe.functions import vectors as V
 from vecframe.functions.hashing import in_sample
 from vecframe.operators import binning, classification, clustering as C, metrics
 from vecframe.operators.sampling import holdout_split, sample_k
-from vecframe.operators.vectors import require_single_length, unpivot_features
+from vecframe.operators.vectors import require_single_length
 from vecframe.plans.common import work_dir
 from vecframe.sources import tables, text_lines
 from vecframe.sources.sinks import cluster_text, read_binned_sets, write_binned_sets, write_lines
@@ -114,7 +114,8 @@ def _discretized(spark, folder, work, bins=64, fraction=0.1, seed=42) -> DataFra
     text_lines.rejected(parsed).write.mode("errorifexists").parquet(work.sub("quarantine"))
     good = text_lines.valid(parsed).select("line_id", "split", "label", "features")
     sample = good.filter((F.col("split") == "train") & in_sample("line_id", fraction, seed))
-    cuts = binning.collect_cuts(binning.fit_cuts(unpivot_features(sample, "line_id"), work, bins))
+    sample = work.materialize(sample.select(*V.flat_columns("features", LD)), "sample")
+    cuts = binning.collect_cuts(binning.fit_cuts(sample, V.flat_names(LD), work, bins))
     binned = binning.apply_bins(good, cuts).select(F.col("line_id").alias("event_id"), "label", "split", "bins")
     write_binned_sets(binned, work.sub("binned"))
     return read_binned_sets(spark, work.sub("binned"))
