@@ -45,7 +45,8 @@ SKETCH_ERROR = 1e-4
 def _brackets(flat: DataFrame, names: Sequence[str], bins: int) -> dict[int, list[float]]:
     """Ascending values closely around the cuts of each column: at most ``2 * (bins - 1)``."""
     around = [min(1.0, max(0.0, i / bins + side * SKETCH_ERROR)) for i in range(1, bins) for side in (-2, 2)]
-    found = flat.agg(*(F.percentile_approx(n, around, round(1 / SKETCH_ERROR)).alias(n) for n in names)).first()
+    at = ", ".join(f"{share!r}D" for share in around)
+    found = flat.agg(*(F.expr(f"percentile_approx(`{n}`, array({at}), {round(1 / SKETCH_ERROR)})").alias(n) for n in names)).first()
     return {j: sorted(set(found[n] or [])) for j, n in enumerate(names)}
 
 
@@ -74,7 +75,7 @@ def fit_cuts(flat: DataFrame, names: Sequence[str], work: WorkDir, bins: int = D
     near = work.spark.createDataFrame(wanted, "dim int, bracket int, before long, step long")
     of_dim = {dim: [b for d, b, *_ in wanted if d == dim] for dim in counts}
     inside = F.array_compact(F.array(*(
-        F.when(F.get("_bracket", j).isin(found), F.struct(F.lit(j).alias("dim"), F.get("_bracket", j).alias("bracket"), F.get("_value", j).alias("value")))
+        F.expr(f"if(_bracket[{j}] in ({', '.join(map(str, found))}), named_struct('dim', {j}, 'bracket', _bracket[{j}], 'value', _value[{j}]), null)")
         for j, found in of_dim.items())))
     weighted = placed.select(F.inline(inside)).groupBy("dim", "bracket", "value").agg(F.count(F.lit(1)).alias("w")).join(F.broadcast(near), ["dim", "bracket"])
     upto = F.sum("w").over(Window.partitionBy("dim", "bracket").orderBy("value"))
@@ -134,6 +135,11 @@ def collect_cuts(cuts: DataFrame) -> dict[int, list[float]]:
     return {dim: [c for _, c in sorted(v)] for dim, v in sorted(out.items())}
 
 
+def _numbers(values: Sequence[int]) -> Column:
+    """An array literal, passed to Spark as one piece of text instead of value by value."""
+    return F.expr(f"array({', '.join(map(str, values))})")
+
+
 def _bucket_plan(cuts: Sequence[float]) -> tuple[list[float], list[int]]:
     """Bucketizer splits and the bin of each bucket for one dimension's cuts.
 
@@ -169,7 +175,7 @@ def apply_bins(
         splitsArray=[p[0] for p in plans], inputCols=x_cols, outputCols=b_cols, handleInvalid="keep"
     ).transform(staged)
     bins = F.array(
-        *[F.get(F.lit(plans[j][1]), F.col(b_cols[j]).cast("int")) for j in dims]
+        *[F.get(_numbers(plans[j][1]), F.col(b_cols[j]).cast("int")) for j in dims]
     ).cast("array<int>")
     return bucketed.withColumn(bins_col, bins).drop(*([features] if isinstance(features, str) else []), *x_cols, *b_cols)
 

@@ -136,7 +136,8 @@ def select_features(spark: SparkSession, folder: str, every: int = 5, out: str |
     model = classification.fit_votes(ranked.filter("not _held"), inline=1_000_000)
     labels, d = sorted(model.counts), len(next(iter(model.counts.values())))
     # Every row gets the votes of each dimension for each class as columns.
-    votes = [F.coalesce(F.get(F.lit(model.counts[c][j]), F.get("bins", j)), F.lit(0)).cast("long").alias(f"v{j}_{i}") for i, c in enumerate(labels) for j in range(d)]
+    votes = [F.expr(f"cast(coalesce(get(array({', '.join(map(str, model.counts[c][j]))}), get(bins, {j})), 0) as long)").alias(f"v{j}_{i}")
+             for i, c in enumerate(labels) for j in range(d)]
     voted = lambda rows, name: work.materialize(rows.select("label", *votes), name, persist=True)
     validation, test = voted(ranked.filter("_held"), "validation"), voted(test, "test")
 
