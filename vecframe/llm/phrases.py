@@ -230,12 +230,14 @@ def mine_phrases(docs: DataFrame, work: WorkDir, least: int = 30, longest: int =
     a hundred times within one longer phrase, are left out. Equal scores rank by ``a``, then by the phrase's bytes.
     """
     words = work.materialize(count_runs(docs, (1,)), "runs")
-    total = words.groupBy("lang").agg(F.sum("n").alias("total"))
+    total = work.materialize(words.groupBy("lang").agg(F.sum("n").alias("total")), "total")
     found = [work.materialize(_merge(words, least), "words")]
+    work.discard(words)  # merged runs would otherwise fill the shared folder
     for part, sizes in ((1, (2,)), (2, tuple(range(3, longest + 1)))):
         if sizes and sizes[-1] <= longest:
             runs = work.materialize(count_runs(docs, sizes, part, _frequent_bits(found[-1])), "runs")
             found.append(work.materialize(_merge(runs, least), "phrases"))
+            work.discard(runs)
     counted = found[0]
     for f in found[1:]:
         counted = counted.unionByName(f)
