@@ -78,10 +78,11 @@ def test_near_texts_of_odd_tables(spark, work):
         [(1, 1, 1, True), (1, 1, 1, True), (None, 1, 1, None), (2, 1, 1, False), (3, 3, 0, True)], key=str)
 
 
-@pytest.mark.parametrize("cell,tile", [(4096, 1024), (40, 16)])
-def test_near_vectors_match_all_pairs(spark, work, monkeypatch, cell, tile):
+@pytest.mark.parametrize("cell,tile,block", [(4096, 1024, 7), (40, 16, 256)])
+def test_near_vectors_match_all_pairs(spark, work, monkeypatch, cell, tile, block):
     monkeypatch.setattr(metric_join, "CELL", cell)
     monkeypatch.setattr(metric_join, "TILE", tile)
+    monkeypatch.setattr(metric_join, "BLOCK", block)
     rng = np.random.default_rng(2)
     centers = rng.normal(size=(12, 8))
     rows = [(i, int(i % 3 == 0), [float(x) for x in centers[rng.integers(12)] + 0.25 * rng.normal(size=8)]) for i in range(400)]

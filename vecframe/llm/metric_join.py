@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from vecframe.llm.components import connected, local_roots
 from vecframe.storage import WorkDir, broadcast_if_small
 
-# Vectors on either side of a tile.
-TILE = 1024
+# Vectors on either side of a tile, and those of one side that are compared at once. A vector is sent once for
+# each tile of the other side, so large tiles keep the shuffle small.
+TILE, BLOCK = 8192, 256
 # Pivots in all, sent to every task (a few megabytes); groups beyond stay whole, and tiles divide them.
 PIVOTS = 4096
-# Home vectors that a pivot is meant for, and the most pivots of one group.
+# Every group has two pivots, and one more for each so many vectors, up to the most of one group.
 CELL, GROUP_PIVOTS = 4096, 16
 
 
@@ -51,8 +52,8 @@ def _unit_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _pivots(units: DataFrame) -> dict[str, np.ndarray]:
     """Some vectors of each of the largest groups, chosen by a hash of their ids."""
-    sizes = units.groupBy("label").count().filter(F.col("count") > CELL).orderBy(F.desc("count"), "label")
-    chosen = {r["label"]: min(GROUP_PIVOTS, -(-r["count"] // CELL)) for r in sizes.limit(PIVOTS // GROUP_PIVOTS).collect()}
+    sizes = units.groupBy("label").count().orderBy(F.desc("count"), "label")
+    chosen = {r["label"]: min(GROUP_PIVOTS, 2 + r["count"] // CELL) for r in sizes.limit(PIVOTS // GROUP_PIVOTS).collect()}
     if not chosen:
         return {}
     wanted = units.sparkSession.createDataFrame(list(chosen.items()), "label string, k int")
@@ -86,14 +87,20 @@ def _match(least: float):
         units = np.stack([np.frombuffer(u) for u in rows["unit"]])
         ids, asks = rows["id"].to_numpy(), rows["asks"].to_numpy()
         q, c = np.flatnonzero(asks), np.flatnonzero(~asks)
-        near = units[q] @ units[c].T >= least
-        near &= ids[q][:, None] != ids[c][None, :]
-        a, b = np.nonzero(near)
         # A vector that asks and also answers has two rows; they are one node.
         names, node = np.unique(ids, return_inverse=True)
-        root = names[local_roots(len(names), node[q][a], node[c][b])]
-        links = np.zeros(len(names), np.int64)
-        links[node[q]] = near.sum(1)
+        every, answers = np.arange(len(names)), units[c].T
+        root, links = every, np.zeros(len(names), np.int64)
+        for at in range(0, len(q), BLOCK):
+            asking = q[at : at + BLOCK]
+            near = units[asking] @ answers >= least
+            near &= ids[asking][:, None] != ids[c][None, :]
+            links[node[asking]] = near.sum(1)
+            a, b = np.nonzero(near)
+            if len(a):
+                # What the blocks before have joined stays joined.
+                root = local_roots(len(names), np.append(node[asking][a], every), np.append(node[c][b], root))
+        root = names[root]
         out = pd.DataFrame({"id": names, "links": links, "root": root})
         return out[(links > 0) | (names != root)]
 
