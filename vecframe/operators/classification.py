@@ -102,6 +102,15 @@ def fit_votes(train: DataFrame, label: str = "label", bins: str = "bins", inline
     return VoteModel(votes, int(labels["lo"]), int(labels["c"]), _dense_counts(found, inline))
 
 
+def stored_votes(votes: DataFrame, inline: int = INLINE_COUNTS) -> VoteModel:
+    """The classifier of a stored count table ``(label, dim, bin, n)``, without its train rows."""
+    labels = votes.agg(F.min("label").alias("lo"), F.count_distinct("label").alias("c")).first()
+    if labels["lo"] is None:
+        raise ValueError("the vote-count classifier needs at least one count")
+    found = votes.filter("label is not null and bin is not null").limit(inline + 1).collect()
+    return VoteModel(votes, int(labels["lo"]), int(labels["c"]), _dense_counts(found, inline))
+
+
 def _dense_counts(votes: list, most: int) -> dict[int, list[list[int]]] | None:
     if len(votes) > most:
         return None

@@ -9,7 +9,7 @@ Outputs and their exactly-once guarantees:
 
 * append-only results (parsed lines, assignments, scores) go to Parquet file
   sinks, whose commit log hides files of unfinished batches;
-* running totals (daily counts, per-run sums) are upserted: every batch
+* running totals (daily counts, per-run sums, vote counts) are upserted: every batch
   appends its changed groups tagged with the batch id, and readers keep the
   latest row per group. A replayed batch rewrites identical rows, so the
   latest value per group is unchanged.
@@ -30,9 +30,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vecframe.functions.vectors import dot_flat, flat_columns, flat_names
-from vecframe.operators.classification import margin_prediction
+from vecframe.operators import binning
+from vecframe.operators.classification import margin_prediction, vote_table
 from vecframe.operators.clustering import assign_nearest
 from vecframe.sources import tables, text_lines
+from vecframe.storage import WorkDir
 
 MICROS_PER_DAY = 86_400_000_000
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -178,3 +180,45 @@ def read_run_feature_sums(spark: SparkSession, sink: str, d: int = tables.EVENT_
     latest = latest_per_key(spark, sink, ["run_id"])
     cells = F.array(*[F.struct(F.lit(j).alias("dim"), F.col(f"x{j}").alias("total")) for j in range(d)])
     return latest.select("run_id", F.inline(cells), "n")
+
+
+def start_vote_counts(lines: DataFrame, model: str, work: WorkDir, bins: int = binning.DEFAULT_BINS, d: int = text_lines.LABELED_DIMS) -> None:
+    """Write what a vote-count classifier starts from below ``model``: cuts from all valid ``lines``, and their counts.
+
+    Fails if ``model`` exists, so that no later run can change the cuts under counts made with them.
+    """
+    good = text_lines.valid(text_lines.parse_labeled(lines, d, ())).select("label", *flat_columns("features", d))
+    good = work.materialize(good, "lines")
+    cuts = binning.fit_cuts(good, flat_names(d), work, bins)
+    cuts.coalesce(1).write.mode("errorifexists").parquet(f"{model}/cuts")
+    binned = binning.apply_bins(good, binning.collect_cuts(cuts), F.array(*flat_names(d)))
+    first = vote_table(binned)
+    first.write.mode("errorifexists").parquet(f"{model}/first")
+    # The table of added counts starts empty, so the model can be read before any line arrives.
+    first.withColumn("batch_id", F.lit(0).cast("long")).limit(0).write.mode("errorifexists").parquet(f"{model}/arrived")
+    work.discard(good)
+
+
+def update_vote_counts(
+    spark: SparkSession, source: str, schema: T.StructType, model: str, quarantine_sink: str,
+    checkpoint: str, max_files: int = 1, d: int = text_lines.LABELED_DIMS,
+) -> list[StreamingQuery]:
+    """Add arriving raw labeled lines to the counts below ``model``; rejects with reasons go to another sink.
+
+    The cuts stay as :func:`start_vote_counts` wrote them and no earlier line is read again. Repeated lines all count.
+    """
+    parsed = text_lines.parse_labeled(_source(spark, source, schema, max_files), d)
+    cuts = binning.collect_cuts(spark.read.parquet(f"{model}/cuts"))
+    counts = vote_table(binning.apply_bins(text_lines.valid(parsed), cuts))
+    return [
+        _upsert_sink(counts, f"{model}/arrived", f"{checkpoint}/counts"),
+        _file_sink(text_lines.rejected(parsed), quarantine_sink, f"{checkpoint}/quarantine"),
+    ]
+
+
+def read_vote_counts(spark: SparkSession, model: str) -> DataFrame:
+    """``(label, dim, bin, n)`` over the first lines and all that have been added since."""
+    keys = ["label", "dim", "bin"]
+    first = spark.read.parquet(f"{model}/first")
+    counts = first.union(latest_per_key(spark, f"{model}/arrived", keys).select(first.columns))
+    return counts.groupBy(*keys).agg(F.sum("n").alias("n"))
