@@ -59,6 +59,15 @@ def test_counts_grow_with_every_delivery(spark, job):
     assert {r["line_id"] for r in spark.read.parquet(bad).collect()} == {2100, 3100}
 
 
+def test_vote_counts_need_no_state_and_ignore_a_replayed_batch(spark, job, tmp_path):
+    earlier, arrive, model, _ = job
+    rows, lines = _rows(5, 30, 2000)
+    arrive(lines)
+    assert not (tmp_path / "state" / "counts" / "state").exists()
+    spark.read.parquet(f"{model}/arrived").filter("batch_id = 0").localCheckpoint().write.mode("append").parquet(f"{model}/arrived")
+    assert _counts(spark, model) == _expected(earlier, rows)
+
+
 def test_stored_counts_predict_like_a_fit_on_the_lines(spark, job):
     earlier, _, model, _ = job
     values = np.sort(np.array([x for _, x in earlier]), axis=0)
