@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecframe.functions.vectors import flat_names
+from vecframe.operators import blocks
 
 Centers = dict[int, list[float]]
 
@@ -205,6 +206,46 @@ def kmeans(
     return fit
 
 
+def kmeans_runs(
+    flat: DataFrame, starts: Sequence[Sequence[Sequence[float]]], d: int, max_iter: int = 15, tol: float = 0.1, prefix: str = "x",
+) -> list[tuple[ClusteringFit, float]]:
+    """:func:`kmeans` from several starts, which share every pass over the points, with the objective at the end of each run."""
+    fits = [ClusteringFit({c: [float(v) for v in vec] for c, vec in enumerate(start)}) for start in starts]
+    points = blocks.pack(flat, flat_names(d, prefix))
+
+    def squares(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+        found = np.zeros((len(x), len(at)))
+        for j in range(d):
+            found += (x[:, j, None] - at[:, j]) ** 2
+        return found
+
+    going = list(fits)
+    for it in range(1, max_iter + 1):
+        models = [np.array([f.centers[c] for c in sorted(f.centers)]) for f in going]
+
+        def sums(x: np.ndarray) -> np.ndarray:
+            # For each center the number of its points and their sum in each dimension; the first of equal ones is the lowest number.
+            own = [(squares(x, at).argmin(1), len(at)) for at in models]
+            return np.concatenate([np.bincount(c, w, k) for c, k in own for w in (None, *x.T)]).astype(float)
+
+        found, begin = blocks.total(points, d, sums), 0
+        for f, at in zip(list(going), models):
+            n, *of_dims = found[begin : begin + len(at) * (d + 1)].reshape(d + 1, len(at))
+            begin += len(at) * (d + 1)
+            new = {c: [float(total[i] / n[i]) for total in of_dims] for i, c in enumerate(sorted(f.centers)) if n[i]}
+            diff = sum(euclidean(new[c], f.centers[c]) for c in new)
+            f.history.append((it, diff, len(new)))
+            f.centers = new
+            if diff <= tol:
+                going = [g for g in going if g is not f]
+        if not going:
+            break
+    final = [np.array(list(f.centers.values())) for f in fits]
+    costs = blocks.total(points, d, lambda x: np.array([squares(x, at).min(1).sum() for at in final]))
+    points.unpersist()
+    return list(zip(fits, costs.tolist()))
+
+
 def kmedoids(
     flat: DataFrame, init: Mapping[int, Sequence[float]], id_col: str, d: int,
     max_iter: int = 15, tol: float = 1.0, prefix: str = "x",

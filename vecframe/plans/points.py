@@ -191,11 +191,8 @@ def kmeans_choose_k(spark: SparkSession, folder: str, sizes: Sequence[int] = ran
     if not first:
         raise ValueError("k-means needs at least one valid point")
     starts = [[float(r[x]) for x in V.flat_names(D)] for r in first]
-    found = []
-    for k in sizes:
-        fit = C.kmeans(flat, dict(enumerate(starts[:k])), D, KMEANS_MAX_ITER, KMEANS_TOL)
-        cost = C.assign_nearest(flat, fit.centers).agg(F.sum(F.col("distance") * F.col("distance"))).first()[0]
-        found.append((k, fit.iterations, len(fit.centers), cost))
+    runs = C.kmeans_runs(flat, [starts[:k] for k in sizes], D, KMEANS_MAX_ITER, KMEANS_TOL)
+    found = [(k, fit.iterations, len(fit.centers), cost) for k, (fit, cost) in zip(sizes, runs)]
     return spark.createDataFrame(found, "k int, iterations int, clusters int, cost double")
 
 
