@@ -1,8 +1,11 @@
 """Jobs that compare models or score new text, against NumPy and against the jobs that they combine."""
 
+import uuid
+
 import numpy as np
 import pytest
 
+from vecframe.operators import classification, clustering
 from vecframe.plans import events, points, text
 
 
@@ -35,6 +38,36 @@ def test_choice_of_k_matches_numpy(spark, sf001):
         assert row["cost"] == pytest.approx(((x[:, None] - centers) ** 2).sum(2).min(1).sum())
 
 
+def _jobs(spark, run):
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted")
+    run()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_runs_of_k_means_share_their_passes(spark):
+    rng = np.random.default_rng(3)
+    flat = spark.createDataFrame(rng.normal(size=(300, 2)).tolist(), "x0 double, x1 double")
+    starts = [rng.normal(size=(k, 2)).tolist() for k in range(2, 12)]
+    assert _jobs(spark, lambda: clustering.kmeans_runs(flat, starts, 2, max_iter=5, tol=0.0)) <= 6
+    for start, (fit, _) in zip(starts, clustering.kmeans_runs(flat, starts, 2, max_iter=5, tol=0.0)):
+        alone = clustering.kmeans(flat, dict(enumerate(start)), 2, max_iter=5, tol=0.0)
+        assert [h[::2] for h in fit.history] == [h[::2] for h in alone.history]
+        assert np.array(list(fit.centers.values())) == pytest.approx(np.array([alone.centers[c] for c in sorted(alone.centers)]))
+
+
+def test_logistic_fits_share_their_passes(spark):
+    rng = np.random.default_rng(4)
+    rows = [(int(rng.integers(2)), i % 5, *rng.normal(size=2).tolist()) for i in range(300)]
+    flat = spark.createDataFrame(rows, "label int, fold int, x0 double, x1 double")
+    fits = []
+    assert _jobs(spark, lambda: fits.extend(classification.logistic_fits(flat, 2, "fold", range(5), eta=0.01, tol=0.0, max_iter=6))) <= 6
+    for fold, fit in enumerate(fits):
+        alone = classification.logistic_fit(flat.filter(f"fold != {fold}"), 2, eta=0.01, tol=0.0, max_iter=6)
+        assert fit.weights == pytest.approx(alone.weights)
+
+
 def test_first_fold_is_the_held_out_split(spark, sf001):
     folds = events.cross_validate_classifiers(spark, sf001).collect()
     assert sorted((r["model"], r["fold"]) for r in folds) == [(m, f) for m in ("logistic", "naive_bayes") for f in range(5)]

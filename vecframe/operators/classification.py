@@ -24,8 +24,8 @@ Gradient ascent from ``w = 0`` with no intercept::
 
 continuing while ``delta > tol`` and fewer than ``max_iter`` steps have run.
 Because the gradient is a sum, a good ``eta`` shrinks as the row count and
-feature scale grow. Each step is one aggregate of ``d`` sums over the cached
-rows with the current weights inlined as literals.
+feature scale grow. Each step is one pass over the rows, which are cached as
+blocks; fits that leave out different rows share their passes.
 """
 
 from __future__ import annotations
@@ -34,10 +34,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecframe.functions.vectors import dot_flat, flat_names, sigmoid
+from vecframe.operators import blocks
 from vecframe.storage import broadcast_if_small
 
 
@@ -189,27 +191,6 @@ class LogisticFit:
         return len(self.history)
 
 
-def _double(v: float) -> str:
-    if not math.isfinite(v):
-        raise ValueError(f"weights must be finite, got {v}")
-    return f"{float(v)!r}D"
-
-
-def gradient_sums(flat: DataFrame, weights: Sequence[float], label: str = "label", prefix: str = "x") -> list[float]:
-    """``sum_rows x_j * (y - sigmoid(w . x))`` for each dimension ``j``.
-
-    The step is passed to Spark as SQL text (one call into the JVM per
-    projection), with the weights as exact double literals.
-    """
-    d = len(weights)
-    names = flat_names(d, prefix)
-    margin = " + ".join(f"{n} * {_double(w)}" for n, w in zip(names, weights))
-    residual = f"CAST(`{label}` AS DOUBLE) - 1D / (1D + exp(-({margin})))"
-    scored = flat.selectExpr(*names, f"{residual} AS _r")
-    row = scored.selectExpr(*[f"sum({n} * _r) AS {n}" for n in names]).first()
-    return [float(row[n]) if row[n] is not None else 0.0 for n in flat_names(d, prefix)]
-
-
 def gradient_frame(flat: DataFrame, weights: Sequence[float], label: str = "label", prefix: str = "x") -> DataFrame:
     """The gradient as a ``(dim, gradient)`` table, computed without collecting it."""
     d = len(weights)
@@ -230,19 +211,41 @@ def logistic_fit(
     flat: DataFrame, d: int, eta: float = 2e-6, lam: float = 0.01, tol: float = 0.075,
     max_iter: int = 100, label: str = "label", prefix: str = "x",
 ) -> LogisticFit:
-    w = [0.0] * d
-    fit = LogisticFit(w)
+    return logistic_fits(flat.withColumn("_part", F.lit(0)), d, "_part", [-1], eta, lam, tol, max_iter, label, prefix)[0]
+
+
+def logistic_fits(
+    flat: DataFrame, d: int, part: str, left_out: Sequence[int], eta: float = 2e-6, lam: float = 0.01, tol: float = 0.075,
+    max_iter: int = 100, label: str = "label", prefix: str = "x",
+) -> list[LogisticFit]:
+    """One fit for each number in ``left_out``, on the rows whose ``part`` is another; all share every pass over the rows."""
+    fits = [LogisticFit([0.0] * d) for _ in left_out]
+    going = list(range(len(fits)))
+    rows = blocks.pack(flat, [label, part, *flat_names(d, prefix)])
     for it in range(1, max_iter + 1):
-        grad = gradient_sums(flat, w, label, prefix)
-        step = [eta * g for g in grad]
-        w = [wj + eta * lam * wj + sj for wj, sj in zip(w, step)]
-        ns, nw = _norm(step), _norm(w)
-        delta = None if nw == 0.0 and ns == 0.0 else (math.inf if nw == 0.0 else ns / nw)
-        fit.history.append((it, delta, list(w)))
-        if delta is None or not delta > tol:
+        weights, out = np.array([fits[i].weights for i in going]), np.array([left_out[i] for i in going])
+
+        def gradients(m: np.ndarray) -> np.ndarray:
+            with np.errstate(over="ignore"):
+                residual = m[:, :1] - 1 / (1 + np.exp(-(m[:, 2:] @ weights.T)))
+            return (np.where(m[:, 1:2] == out, 0.0, residual).T @ m[:, 2:]).ravel()
+
+        found = blocks.total(rows, d + 2, gradients).reshape(len(going), d).tolist()
+        for i, grad in zip(list(going), found):
+            step = [eta * g for g in grad]
+            w = [wj + eta * lam * wj + sj for wj, sj in zip(fits[i].weights, step)]
+            if not all(map(math.isfinite, w)):
+                raise ValueError(f"weights must be finite, got {w}")
+            ns, nw = _norm(step), _norm(w)
+            delta = None if nw == 0.0 and ns == 0.0 else (math.inf if nw == 0.0 else ns / nw)
+            fits[i].history.append((it, delta, list(w)))
+            fits[i].weights = w
+            if delta is None or not delta > tol:
+                going.remove(i)
+        if not going:
             break
-    fit.weights = w
-    return fit
+    rows.unpersist()
+    return fits
 
 
 def margin_prediction(margin) -> F.Column:

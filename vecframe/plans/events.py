@@ -235,9 +235,8 @@ def _vote_accuracy(train: DataFrame, test: DataFrame, work: WorkDir, bins: int)
     return metrics.accuracy(classification.predict_votes(model, binned(test), "event_id", keep=["label"]))
 
 
-def _accuracies(train: DataFrame, test: DataFrame, work: WorkDir, bins: int) -> DataFrame:
+def _accuracies(train: DataFrame, test: DataFrame, work: WorkDir, bins: int, fit: classification.LogisticFit) -> DataFrame:
     """Accuracy of both classifiers, fitted on the flat train events: ``(model, correct, total, accuracy)``."""
-    fit = classification.logistic_fit(train, D, ETA, LAM, TOL, MAX_ITER)
     logistic = metrics.accuracy(classification.logistic_predict(test, fit.weights))
 
     votes = _vote_accuracy(train, test, work, bins)
@@ -249,7 +248,8 @@ def _accuracies(train: DataFrame, test: DataFrame, work: WorkDir, bins: int) ->
 def compare_classifiers(spark: SparkSession, folder: str, bins: int = 64, out: str | None = None) -> DataFrame:
     """Logistic (raw features) and vote-count (64 bins) accuracy on one held-out split."""
     work = work_dir(spark, "compare-classifiers", out)
-    return _accuracies(*split_flat_events(spark, folder, work), work, bins)
+    train, test = split_flat_events(spark, folder, work)
+    return _accuracies(train, test, work, bins, classification.logistic_fit(train, D, ETA, LAM, TOL, MAX_ITER))
 
 
 def cross_validate_classifiers(spark: SparkSession, folder: str, folds: int = 5, bins: int = 64,
@@ -264,9 +264,10 @@ def cross_validate_classifiers(spark: SparkSession, folder: str, folds: int = 5,
     valid = ranked.filter("_valid").withColumn("fold", F.pmod("_at", F.lit(folds)).cast("int"))
     require_single_length(valid)
     flat = flat_events(valid, ("event_id", "label", "fold"))
+    fits = classification.logistic_fits(flat, D, "fold", range(folds), ETA, LAM, TOL, MAX_ITER)
     found = []
-    for fold in range(folds):
-        scores = _accuracies(flat.filter(F.col("fold") != fold), flat.filter(F.col("fold") == fold), work, bins)
+    for fold, fit in enumerate(fits):
+        scores = _accuracies(flat.filter(F.col("fold") != fold), flat.filter(F.col("fold") == fold), work, bins, fit)
         found += [(r["model"], fold, r["correct"], r["total"], r["accuracy"]) for r in scores.collect()]
     flat.unpersist()
     return spark.createDataFrame(found, "model string, fold int, correct long, total long, accuracy double")
