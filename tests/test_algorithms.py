@@ -30,6 +30,21 @@ def test_cuts_and_bins_with_repeated_values(spark, work):
     assert [r["bins"][1] for r in binned] == [0, 0, 0, 0, 0, 0, 2, 2]
 
 
+def test_cuts_and_bins_of_several_models_from_shared_passes(spark, work):
+    rng = np.random.default_rng(5)
+    flat, names = _columns(spark, np.round(rng.normal(size=(2, 700)), 1))  # rounding makes many ties
+    choices = [2, 7, 64]
+    each = binning.fit_cuts_of_each(flat, names, work, choices)
+    cuts = {b: binning.collect_cuts(each.filter(F.col("bins") == b)) for b in choices}
+    fine = binning.common_cuts(list(cuts.values()))
+    binned = binning.apply_bins(flat.withColumn("features", F.array(*names)), fine, F.col("features"))
+    for b in choices:
+        assert cuts[b] == binning.collect_cuts(binning.fit_cuts(flat, names, work, b))
+        for j in range(2):
+            found = binned.select(names[j], binning.coarser_bin(fine, cuts[b], j, F.get("bins", F.lit(j))).alias("bin")).collect()
+            assert all(r["bin"] == sum(c < r[names[j]] for c in cuts[b][j]) for r in found)
+
+
 def test_too_few_rows_is_an_error(spark, work):
     with pytest.raises(ValueError, match="at least 4"):
         binning.fit_cuts(*_columns(spark, [[1, 2, 3]]), work, bins=4)

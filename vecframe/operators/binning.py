@@ -42,9 +42,9 @@ def _require_rows(totals: Mapping[int, int], bins: int) -> None:
 SKETCH_ERROR = 1e-4
 
 
-def _brackets(flat: DataFrame, names: Sequence[str], bins: int) -> dict[int, list[float]]:
-    """Ascending values closely around the cuts of each column: at most ``2 * (bins - 1)``."""
-    around = [min(1.0, max(0.0, i / bins + side * SKETCH_ERROR)) for i in range(1, bins) for side in (-2, 2)]
+def _brackets(flat: DataFrame, names: Sequence[str], choices: Sequence[int]) -> dict[int, list[float]]:
+    """Ascending values closely around the cuts of each column: at most ``2 * (bins - 1)`` for each number of bins."""
+    around = sorted({min(1.0, max(0.0, i / bins + side * SKETCH_ERROR)) for bins in choices for i in range(1, bins) for side in (-2, 2)})
     at = ", ".join(f"{share!r}D" for share in around)
     found = flat.agg(*(F.expr(f"percentile_approx(`{n}`, array({at}), {round(1 / SKETCH_ERROR)})").alias(n) for n in names)).first()
     return {j: sorted(set(found[n] or [])) for j, n in enumerate(names)}
@@ -56,34 +56,41 @@ def fit_cuts(flat: DataFrame, names: Sequence[str], work: WorkDir, bins: int = D
     Every row counts, repeats included; values must not be null. Raises when there are fewer than ``bins`` rows.
     The rows are read three times, so they should come from a written or cached table.
     """
+    return fit_cuts_of_each(flat, names, work, [bins]).drop("bins")
+
+
+def fit_cuts_of_each(flat: DataFrame, names: Sequence[str], work: WorkDir, choices: Sequence[int]) -> DataFrame:
+    """The cut points of :func:`fit_cuts` for several numbers of bins, ``(bins, dim, cut_index, cut)``, from the same three passes."""
     flat = flat.select(*(F.col(n).cast("double").alias(n) for n in names))
     # A value's bracket is the number of bracket ends below it, which is what binning by these ends gives.
-    placed = apply_bins(flat.withColumn("_value", F.array(*names)), _brackets(flat, names, bins), F.array(*names), "_bracket").select("_value", "_bracket")
+    placed = apply_bins(flat.withColumn("_value", F.array(*names)), _brackets(flat, names, choices), F.array(*names), "_bracket").select("_value", "_bracket")
     counts: dict[int, list[tuple[int, int]]] = {j: [] for j in range(len(names))}
     for r in placed.select(F.posexplode("_bracket").alias("dim", "bracket")).groupBy("dim", "bracket").count().collect():
         counts[r["dim"]].append((r["bracket"], r["count"]))
     totals = {dim: sum(n for _, n in found) for dim, found in counts.items()}
-    _require_rows(totals, bins)
+    _require_rows(totals, max(choices))
 
     wanted = []  # brackets that hold a target rank, with the number of smaller values
     for dim, found in counts.items():
-        step, before = totals[dim] // bins, 0
+        steps, before = [totals[dim] // bins for bins in choices], 0
         for bracket, n in sorted(found):
-            if max(1, -(-before // step)) <= min(bins - 1, (before + n - 1) // step):
-                wanted.append((dim, bracket, before, step))
+            if any(max(1, -(-before // step)) <= min(bins - 1, (before + n - 1) // step) for bins, step in zip(choices, steps)):
+                wanted.append((dim, bracket, before, *steps))
             before += n
-    near = work.spark.createDataFrame(wanted, "dim int, bracket int, before long, step long")
+    near = work.spark.createDataFrame(wanted, ", ".join(["dim int, bracket int, before long", *(f"step{i} long" for i in range(len(choices)))]))
     of_dim = {dim: [b for d, b, *_ in wanted if d == dim] for dim in counts}
     inside = F.array_compact(F.array(*(
         F.expr(f"if(_bracket[{j}] in ({', '.join(map(str, found))}), named_struct('dim', {j}, 'bracket', _bracket[{j}], 'value', _value[{j}]), null)")
         for j, found in of_dim.items())))
     weighted = placed.select(F.inline(inside)).groupBy("dim", "bracket", "value").agg(F.count(F.lit(1)).alias("w")).join(F.broadcast(near), ["dim", "bracket"])
     upto = F.sum("w").over(Window.partitionBy("dim", "bracket").orderBy("value"))
-    spans = weighted.withColumn("end", F.col("before") + upto).selectExpr(
-        "dim", "value", "greatest((end - w + step - 1) div step, 1) AS first", f"least((end - 1) div step, {bins - 1}) AS last")
-    cuts = [(r["dim"], i - 1, r["value"]) for r in spans.filter("first <= last").collect()
-            for i in range(r["first"], r["last"] + 1)]
-    return work.spark.createDataFrame(sorted(cuts, key=lambda c: c[:2]), "dim int, cut_index int, cut double")
+    spans = weighted.withColumn("end", F.col("before") + upto).selectExpr("dim", "value", *(
+        c for i, bins in enumerate(choices)
+        for c in (f"greatest((end - w + step{i} - 1) div step{i}, 1) AS first{i}", f"least((end - 1) div step{i}, {bins - 1}) AS last{i}")))
+    reached = spans.filter(" OR ".join(f"first{i} <= last{i}" for i in range(len(choices)))).collect()
+    cuts = [(bins, r["dim"], at - 1, r["value"]) for r in reached for i, bins in enumerate(choices)
+            for at in range(r[f"first{i}"], r[f"last{i}"] + 1)]
+    return work.spark.createDataFrame(sorted(cuts, key=lambda c: c[:3]), "bins int, dim int, cut_index int, cut double")
 
 
 def approx_fit_cuts(
@@ -180,6 +187,17 @@ def apply_bins(
     return bucketed.withColumn(bins_col, bins).drop(*([features] if isinstance(features, str) else []), *x_cols, *b_cols)
 
 
+def common_cuts(models: Sequence[Mapping[int, Sequence[float]]]) -> dict[int, list[float]]:
+    """Every cut of several models once: their bins are the finest ones from which the bins of each model follow."""
+    return {dim: np.unique(np.concatenate([np.asarray(m[dim], dtype="float64") for m in models])).tolist() for dim in models[0]}
+
+
+def coarser_bin(fine: Mapping[int, Sequence[float]], cuts: Mapping[int, Sequence[float]], dim: int, fine_bin: Column) -> Column:
+    """The bin by ``cuts`` of a value in dimension ``dim``, from its bin by the :func:`common_cuts` ``fine``."""
+    below = np.searchsorted(np.sort(np.asarray(cuts[dim], dtype="float64")), fine[dim], side="right")
+    return F.get(_numbers([0, *below.tolist()]), fine_bin)
+
+
 def bin_occupancy(binned: DataFrame, dims: int, bins: int = DEFAULT_BINS,
                   bins_col: str = "bins") -> DataFrame:
     """Rows per ``(dim, bin)`` over all ``dims x bins`` pairs, zeros included."""

@@ -128,9 +128,8 @@ def _dense_counts(votes: list, most: int) -> dict[int, list[list[int]]] | None:
 
 def _votes_sql(counts: list[list[int]], bins: str) -> str:
     """A row's votes for one class: the sum of the counts that its bins point to."""
-    table = ", ".join(f"array({', '.join(f'{n}L' for n in of_dim)})" for of_dim in counts)
-    return (f"coalesce(aggregate(zip_with({bins}, array({table}), (b, n) -> if(b < 0, 0L, coalesce(get(n, b), 0L))), "
-            "0L, (total, n) -> total + coalesce(n, 0L)), 0L)")
+    found = [f"coalesce(get(array({', '.join(f'{n}L' for n in of_dim)}), get({bins}, {j})), 0L)" for j, of_dim in enumerate(counts)]
+    return " + ".join(["0L", *found])
 
 
 def predict_votes(

@@ -277,11 +277,26 @@ def choose_bins(spark: SparkSession, folder: str, choices: tuple[int, ...] = (2,
     """Held-out accuracy of the vote-count classifier for several numbers of bins: ``(bins, correct, total, accuracy)``.
 
     Cuts come from all train events. A number of bins beyond that of train events gives no row.
+    All numbers of bins share the passes over the events: these are binned and counted once, by the cuts of all
+    together, and every classifier's bins and votes follow from that.
     """
     work = work_dir(spark, "choose-bins", out)
     train, test = split_flat_events(spark, folder, work)
-    most = train.count()
-    found = [(b, *_vote_accuracy(train, test, work, b).first()) for b in choices if b <= most]
+    most, found = train.count(), []
+    if choices := [b for b in choices if b <= most]:
+        fitted = binning.fit_cuts_of_each(train, V.flat_names(D), work, choices)
+        cuts = {b: binning.collect_cuts(fitted.filter(F.col("bins") == b)) for b in choices}
+        fine = binning.common_cuts(list(cuts.values()))
+        binned = binning.apply_bins(train.unionByName(test).select("event_id", "label", "split", V.pack_columns(D).alias("features")), fine)
+        binned = work.materialize(binned, "binned", persist=True)
+        votes = work.materialize(classification.vote_table(binned.filter("split = 'train'")), "votes")
+        for b in choices:
+            bin_of = lambda dim, fine_bin: binning.coarser_bin(fine, cuts[b], dim, fine_bin)
+            own = F.coalesce(*(F.when(F.col("dim") == j, bin_of(j, F.col("bin"))) for j in range(D)))
+            model = classification.stored_votes(votes.withColumn("bin", own).groupBy("label", "dim", "bin").agg(F.sum("n").alias("n")))
+            held_out = binned.filter("split = 'test'").select("event_id", "label", F.array(*(bin_of(j, F.get("bins", F.lit(j))) for j in range(D))).alias("bins"))
+            found.append((b, *metrics.accuracy(classification.predict_votes(model, held_out, "event_id", keep=["label"])).first()))
+        binned.unpersist()
     return spark.createDataFrame(found, "bins int, correct long, total long, accuracy double")
 
 
