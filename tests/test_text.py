@@ -43,6 +43,12 @@ def test_labeled_lines_parse_and_reject(spark):
     ]
 
 
+def test_line_breaks_after_trailing_commas(spark):
+    lines = ["1,2,3,,\n", "1, 2 ,3\r\n", "1,2,3,\u0085", "1,2,3, \n"]
+    parsed = text_lines.parse_labeled(_lines(spark, lines), d=2).orderBy("line_id").collect()
+    assert [r["features"] for r in parsed] == [[2.0, 3.0], [2.0, 3.0], None, None]
+
+
 def test_point_lines_keep_the_name_unparsed(spark):
     lines = [
         "p7,3,4",
