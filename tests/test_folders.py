@@ -96,3 +96,17 @@ def test_scores_of_odd_clusterings(spark, tmp_path):
     alone = write_files(tmp_path / "alone", {"x": "\n".join([row(1, 0.0), row(2, 1.0), row(2, 1.0)])})
     assert sorted(tuple(r) for r in folders.score_clustering_output(spark, alone).collect()) == [(1, 1, 0.0, 0.0), (2, 2, 0.0, 1.0)]
     assert folders.score_clustering_output(spark, write_files(tmp_path / "none", {"x": "nothing\n"})).count() == 0
+
+
+def test_few_tasks_list_many_folders(spark, tmp_path):
+    sc = spark.sparkContext
+    most = 4 * sc.defaultParallelism
+    for i in range(most + 40):
+        (tmp_path / f"{i:04}").mkdir()
+        (tmp_path / f"{i:04}" / "part.txt").write_text("1,2\n")
+    sc.setJobGroup("listing", "list folders")
+    lines = text_lines.read_lines(spark, str(tmp_path))
+    stages = [s for j in sc.statusTracker().getJobIdsForGroup("listing") for s in sc.statusTracker().getJobInfo(j).stageIds]
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and all(sc.statusTracker().getStageInfo(s).numTasks <= most for s in stages)
+    assert lines.count() == most + 40
