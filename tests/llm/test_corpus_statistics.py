@@ -168,3 +168,13 @@ def test_base_scores_equal_counts_by_hand(spark, work, monkeypatch):
     got = found.collect()
     assert sorted(map(str, expected)) == sorted(str((*r[:4], round(r["base_score"], 6))) for r in got)
     assert all(r["score"] < 0 for r in got)
+
+
+@pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
+def test_the_model_learns_from_long_texts_too(spark, work):
+    # Made-up texts: the words of the last one follow each other like this in one very long text only.
+    rows = [(1, "river stone " * 20_000, True), *((i, f"the end of word{i} and of the day", True) for i in range(2, 9)), (9, "river stone " * 100, False)]
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn"), model, work)
+    last = found.filter("doc_id = 9").first()
+    assert last["score"] / last["n_tokens"] > -0.1

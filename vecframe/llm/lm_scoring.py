@@ -1,8 +1,9 @@
 """How probable texts are to a language model learned from the same corpus, beside a plain word-count model.
 
 The words of all training texts are counted across the cluster; these counts give every word its base
-probability, and every subword its frequency. On top, a small attention model is fitted on a bounded sample of texts
-and scores every text in overlapping windows.
+probability, and every subword its frequency. On top, a small attention model learns from all training texts and
+scores every text in overlapping windows. It learns in rounds: in each, many tasks improve the same model on texts of
+their own, and the mean of their models enters the next round.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,10 @@ from vecframe.llm import attention
 from vecframe.llm.words import Vocabulary, spans
 from vecframe.storage import WorkDir
 
-# Texts of the fitting sample, read to the driver, and the longest text in it.
-TRAINING_TEXTS, TRAINING_BYTES = 2_000, 200_000
+# Rounds of the fit, the steps that a task makes in each (more where the most tasks don't suffice), and the most tasks of a round.
+ROUNDS, STEPS, TASKS = 8, 100, 128
+# Tokens that a task learns from or scores at once.
+STRETCH = 4_000_000
 # The most frequent words, whose counts are sent to every task; the counts of all others are joined.
 COMMON_WORDS = 250_000
 # Words that a task remembers, and bytes of texts that it works on at once.
@@ -137,26 +141,74 @@ class TokenStream:
         sums = np.append(0, np.cumsum(size))
         stop = np.cumsum(words)
         lengths = sums[stop] - sums[stop - words] + 1
-        out = np.zeros(int(lengths.sum()), np.int64)
+        out = np.zeros(int(lengths.sum()), np.int16)
         text = np.repeat(np.arange(len(words)), words)
         place = np.arange(int(sums[-1])) - np.repeat(sums[:-1] - self.start[numbers], size)
         out[np.arange(int(sums[-1])) + np.repeat(text, size)] = self.flat[place]
         return out, lengths
 
 
-def fit_on_documents(docs: DataFrame, model: str, subwords: Subwords, limit: int = TRAINING_TEXTS, steps: int = 800) -> attention.Params:
-    """Fit the attention model on about ``limit`` texts at most, chosen by a hash of their ids."""
-    short = docs.filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAINING_BYTES)
-    share = int(min(1, limit / max(1, short.count())) * (1 << 30))
-    rows = short.filter(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) < share).select("doc_id", F.col("text").cast("binary").alias("text")).toArrow()
-    seen, stream, tokens, lengths = Vocabulary(), TokenStream(model, subwords), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for _, text, ends in _portions(rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]).to_batches()):
-        numbers, words = _numbers(seen, text, ends)
-        stream.learn(seen.words)
-        found = stream.tokens(numbers, words)
-        tokens.append(found[0])
-        lengths.append(found[1])
-    return attention.fit(np.concatenate(tokens), np.concatenate(lengths), steps)
+def _texts(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows with the tokens of their texts in a row and the number of tokens of each, about ``most`` tokens at once."""
+    for b in batches:
+        texts = b.column("tokens").to_pylist()
+        ends = np.cumsum([len(t) // 2 for t in texts], dtype=np.int64)
+        i = 0
+        while i < len(texts):
+            j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + most, side="right")))
+            yield b.slice(i, j - i), np.frombuffer(b"".join(texts[i:j]), np.int16), np.diff(ends[i:j], prepend=ends[i - 1] if i else 0)
+            i = j
+
+
+def _improve(texts: DataFrame, p: attention.Params, rate: float, tasks: int, passes: int) -> attention.Params:
+    """The mean of the models that ``tasks`` tasks make of ``p``, each on its own part of the texts, by their tokens."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, n, tokens, lengths = p, 0, [], []
+        for _, t, size in _texts(batches, STRETCH):
+            tokens.append(t)
+            lengths.append(size)
+            if sum(map(len, tokens)) >= STRETCH:
+                own, n = attention.fit(own, np.concatenate(tokens), np.concatenate(lengths), rate, passes), n + sum(map(len, tokens))
+                tokens, lengths = [], []
+        if tokens:
+            own = attention.fit(own, np.concatenate(tokens), np.concatenate(lengths), rate, passes)
+            n += sum(map(len, tokens))
+        if n:
+            yield found(TaskContext.get().partitionId(), n, attention.flat(own) * np.float64(n))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, total = 0, 0
+        for b in batches:
+            for size, model in zip(b.column("n").to_pylist(), b.column("model").to_pylist()):
+                n, total = n + size, total + np.frombuffer(model)
+        if n:
+            yield found(TaskContext.get().partitionId(), n, total)
+
+    def found(part: int, n: int, model: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([n]), pa.array([model.tobytes()])], names=["part", "n", "model"])
+
+    # The order of rows and sums is fixed, so equal tables give equal models.
+    columns = "part int, n long, model binary"
+    learned = texts.repartition(tasks, "doc_id").sortWithinPartitions("doc_id", "tokens").select("tokens").mapInArrow(learn, columns)
+    sums = sorted(learned.repartition(min(tasks, 8), "part").sortWithinPartitions("part").mapInArrow(add, columns).collect())
+    return attention.shaped(sum(np.frombuffer(r["model"]) for r in sums) / sum(r["n"] for r in sums)) if sums else p
+
+
+def fit_on_texts(texts: DataFrame) -> attention.Params:
+    """Fit the attention model on every row of ``texts(doc_id, tokens)``.
+
+    Each text is learned from in one round. Where texts are too few for that, they take part in several, and several times.
+    """
+    total = (texts.agg(F.sum(F.octet_length("tokens").cast("long"))).first()[0] or 0) // 2
+    fitted, enough = attention.start(), ROUNDS * STEPS * attention.STEP * attention.WINDOW
+    rounds = min(ROUNDS, -(-enough // max(1, total)))
+    tasks = min(TASKS, max(1, total * rounds // enough))
+    passes = max(1, -(-enough // max(1, total * rounds)))
+    first = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(ROUNDS))
+    for i in range(ROUNDS):
+        fitted = _improve(texts.filter(F.pmod(i - first, F.lit(ROUNDS)) < rounds), fitted, 0.02 * (1 - i / ROUNDS), tasks, passes)
+    return fitted
 
 
 def score_texts(docs: DataFrame, learn_from: Column, model: str, work: WorkDir) -> DataFrame:
@@ -171,13 +223,12 @@ def score_texts(docs: DataFrame, learn_from: Column, model: str, work: WorkDir)
     total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = total + 0.5 * (distinct + 1)
     subwords = Subwords(subword_counts(known.filter(F.col("word") != END), model))
-    fitted = fit_on_documents(docs.filter(learn_from), model, subwords)
     common = known.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
     ends = known.filter(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    shared = docs.sparkSession.sparkContext.broadcast((dict(zip(common["word"].cast(pa.binary()).to_pylist(), common["n"].to_pylist())), subwords, fitted))
+    shared = docs.sparkSession.sparkContext.broadcast((dict(zip(common["word"].cast(pa.binary()).to_pylist(), common["n"].to_pylist())), subwords))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, subwords, fitted = shared.value
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, subwords = shared.value
         seen, stream, base = Vocabulary(), TokenStream(model, subwords), np.zeros(1)
         for rows, text, ends_at in _portions(batches):
             if len(seen.words) > VOCABULARY:
@@ -190,24 +241,35 @@ def score_texts(docs: DataFrame, learn_from: Column, model: str, work: WorkDir)
             own = np.repeat(np.arange(len(words)), words)
             part, rare = base[numbers], np.isnan(base[numbers])
             tokens, lengths = stream.tokens(numbers, words)
-            score = np.add.reduceat(attention.log_probabilities(fitted, tokens, lengths), np.cumsum(lengths) - lengths, dtype=np.float64)
-            score += np.bincount(own, stream.extra[numbers], minlength=len(words))
+            places = pa.array(np.append(0, 2 * np.cumsum(lengths)).astype(np.int32))
             at = np.append(0, np.cumsum(np.bincount(own[rare], minlength=len(words)))).astype(np.int32)
             waiting = pa.array(seen.words, pa.binary()).take(pa.array(numbers[rare])).cast(pa.string())
             yield pa.RecordBatch.from_arrays([
-                *(rows.column(c) for c in ("doc_id", "row")), pa.array(words + 1), pa.array(np.bincount(own[~rare], minlength=len(words)).astype(np.int64)),
-                pa.array(np.bincount(own[~rare], part[~rare], minlength=len(words)).astype(np.float64)), pa.array(score / np.log(10)), pa.ListArray.from_arrays(pa.array(at), waiting),
-            ], names=["doc_id", "row", "n_tokens", "n_common", "common_score", "score", "waiting"])
-
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.monotonically_increasing_id().alias("row"))
+                *(rows.column(c) for c in ("doc_id", "row", "learn")), pa.array(words + 1), pa.array(np.bincount(own[~rare], minlength=len(words)).astype(np.int64)),
+                pa.array(np.bincount(own[~rare], part[~rare], minlength=len(words)).astype(np.float64)),
+                pa.array(np.bincount(own, stream.extra[numbers], minlength=len(words)).astype(np.float64)),
+                pa.Array.from_buffers(pa.binary(), len(words), [None, places.buffers()[1], pa.py_buffer(tokens)]), pa.ListArray.from_arrays(pa.array(at), waiting),
+            ], names=["doc_id", "row", "learn", "n_tokens", "n_common", "common_score", "extra", "tokens", "waiting"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, tokens, lengths in _texts(batches, STRETCH // 8):
+            found = np.add.reduceat(attention.log_probabilities(fitted, tokens, lengths), np.cumsum(lengths) - lengths, dtype=np.float64)
+            kept = [c for c in rows.schema.names if c not in ("extra", "tokens")]
+            found = pa.array((found + rows.column("extra").to_numpy()) / np.log(10))
+            yield pa.RecordBatch.from_arrays([*map(rows.column, kept), found], names=[*kept, "score"])
+
+    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.monotonically_increasing_id().alias("row"), F.coalesce(learn_from, F.lit(False)).alias("learn"))
     id_type = dict(rows.dtypes)["doc_id"]
-    scored = work.materialize(rows.mapInArrow(
-        run, f"doc_id {id_type}, row long, n_tokens long, n_common long, common_score double, score double, waiting array<string>"), "scored")
-    waiting = scored.select("row", F.explode("waiting").alias("word"))
+    columns = f"doc_id {id_type}, row long, n_tokens long, n_common long, common_score double"
+    texts = work.materialize(rows.mapInArrow(
+        read, columns.replace("row long", "row long, learn boolean") + ", extra double, tokens binary, waiting array<string>"), "texts")
+    fitted = fit_on_texts(texts.filter("learn").select("doc_id", "tokens"))
+    scored = work.materialize(texts.drop("learn", "waiting").mapInArrow(score, columns + ", score double"), "scored")
+    waiting = texts.select("row", F.explode("waiting").alias("word"))
     count = F.coalesce("n", F.lit(0))
     joined = waiting.join(known, "word", "left").groupBy("row").agg(
         F.count("n").alias("n_rare"), F.sum(F.log10((count + 0.5) / scale)).alias("rare_score"))
     zero = F.lit(0)
-    return scored.drop("waiting").join(joined, "row", "left").select(
+    return scored.join(joined, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", zero) + int(ends > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) + F.log10(F.lit((ends + 0.5) / scale))).alias("base_score"), "score")
