@@ -4,10 +4,12 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,6 +157,38 @@ def test_every_token_is_scored_once_and_sees_only_earlier_ones():
     assert np.exp(first).sum() == pytest.approx(1, abs=1e-4)
 
 
+def peak_bytes(run):
+    tracemalloc.start()
+    try:
+        run()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_large_batches_are_read_in_small_parts():
+    batch = pa.RecordBatch.from_arrays([pa.array([b"Some words " * 100, None] * 15_000, pa.binary()), pa.array([bytes(1000)] * 30_000)], names=["text", "tokens"])
+    read = []
+    assert peak_bytes(lambda: read.extend((len(text), int(ends[-1]), rows.num_rows) for rows, text, ends in lm_scoring._portions(iter([batch])))) < 6 * lm_scoring.PORTION
+    assert sum(r[0] for r in read) == sum(r[1] for r in read) == 15_000 * 1102 and sum(r[2] for r in read) == 30_000
+    assert peak_bytes(lambda: read.extend(len(tokens) for _, tokens, _ in lm_scoring._texts(iter([batch]), 500_000))) < 6_000_000
+    assert sum(read[-30:]) == 15_000_000
+
+
+def test_inputs_of_the_fit_take_little_room():
+    tokens, lengths = np.ones(1_000_000, np.int16), np.full(1000, 1000)
+    assert peak_bytes(lambda: attention._inputs(tokens, lengths, 0)) < 10 * len(tokens)
+
+
+def test_counts_of_frequent_words():
+    # The first two words have the same crc32, so one of them may be missed, but none gets the count of the other.
+    frequent = lm_scoring.FrequentWords(pa.array([b"plumless", b"buckeroo", b"", b"the"], pa.binary()), np.array([9, 8, 7, 6]))
+    assert crc32(b"plumless") == crc32(b"buckeroo")
+    assert frequent.counts_of([b"the", b"plumless", b"buckeroo", b"", b"thee", b"\xff"]).tolist() == [6, 9, 0, 7, 0, 0]
+    assert frequent.counts_of([]).tolist() == []
+    assert lm_scoring.FrequentWords(pa.array([], pa.binary()), np.array([], np.int64)).counts_of([b"a"]).tolist() == [0]
+
+
 @pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
 def test_base_scores_equal_counts_by_hand(spark, work, monkeypatch):
     monkeypatch.setattr(lm_scoring, "COMMON_WORDS", 3)

@@ -40,7 +40,8 @@ def _inputs(tokens: np.ndarray, lengths: np.ndarray, overlap: int = OVERLAP) ->
     begins, seen = windows(lengths, overlap)
     first = np.cumsum(lengths) - lengths
     ends = np.cumsum(lengths)[np.searchsorted(first, begins, side="right") - 1]
-    last, earlier = np.append(0, tokens[:-1]), np.append([0, 0], tokens[:-2])[: len(tokens)]
+    last, earlier = np.zeros_like(tokens), np.zeros_like(tokens)
+    last[1:], earlier[2:] = tokens[:-1], tokens[:-2]
     # Before each text stands an end.
     last[first], earlier[first], earlier[(first + 1)[lengths > 1]] = 0, 0, 0
     return last, earlier, begins, ends, seen

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -28,8 +30,9 @@ ROUNDS, STEPS, TASKS = 8, 100, 128
 STRETCH = 4_000_000
 # The most frequent words, whose counts are sent to every task; the counts of all others are joined.
 COMMON_WORDS = 250_000
-# Words that a task remembers, and bytes of texts that it works on at once.
-VOCABULARY, PORTION = 600_000, 1_000_000
+# Words that a task remembers, the slots (as a power of two) for those met lately, and bytes of texts that it works on at once.
+# Workers keep most of the memory that they once took, so these bound what the fit takes beside the JVM, too.
+VOCABULARY, SLOTS, PORTION = 200_000, 18, 1_000_000
 # Lower-case A-Z, and one space for every character that ends a word.
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else 32 if 9 <= c <= 13 else c for c in range(256))
 # Stands for the end of a text among the words; no word is empty.
@@ -41,18 +44,28 @@ def _pieces(path: str) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_file=path)
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bytes, np.ndarray]]:
-    """Rows with their lower-case texts in one string, a space after each, and where each text ends in it."""
+def _slices(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices of the batches with about ``most`` bytes in a binary column, and the size of each of its values.
+
+    A batch may hold many times as much, so its values should become Python objects slice by slice.
+    """
     for b in batches:
-        texts = [(t or b"").translate(_LOWER) for t in b.column("text").to_pylist()]
-        ends = np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)
+        sizes = pc.binary_length(b.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = np.cumsum(sizes)
         i = 0
-        while i < len(texts):
-            j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + PORTION, side="right")))
-            yield b.slice(i, j - i), b" ".join(texts[i:j]) + b" ", ends[i:j] - (ends[i - 1] if i else 0)
+        while i < len(sizes):
+            j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + most, side="right")))
+            yield b.slice(i, j - i), sizes[i:j]
             i = j
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bytes, np.ndarray]]:
+    """Rows with their lower-case texts in one string, a space after each, and where each text ends in it."""
+    for rows, sizes in _slices(batches, "text", PORTION):
+        text = b" ".join([t or b"" for t in rows.column("text").to_pylist()] + [b""])
+        yield rows, text.translate(_LOWER), np.cumsum(sizes + 1)
+
+
 def _numbers(seen: Vocabulary, text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers of the texts in a row, and how many words each text has."""
     starts, stops = spans(text)
@@ -67,20 +80,41 @@ def count_words(texts: DataFrame) -> DataFrame:
         def found() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(seen.words, pa.binary()).cast(pa.string()), pa.array(total[: len(seen.words)])], names=["word", "n"])
 
-        seen, total = Vocabulary(), np.zeros(1, np.int64)
+        seen, total = Vocabulary(SLOTS), np.zeros(1, np.int64)
         for rows, text, ends in _portions(batches):
             numbers, _ = _numbers(seen, text, ends)
             total = np.pad(total, (0, len(seen.words) - len(total))) + np.bincount(numbers, minlength=len(seen.words))
             total[0] += rows.num_rows
             if len(seen.words) > VOCABULARY:
                 yield found()
-                seen, total = Vocabulary(), np.zeros(1, np.int64)
+                seen, total = Vocabulary(SLOTS), np.zeros(1, np.int64)
         yield found()
 
     counted = texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).filter("n > 0")
 
 
+class FrequentWords:
+    """Counts of frequent words, in a fraction of a dictionary's room: every worker holds them."""
+
+    def __init__(self, words: pa.Array, counts: np.ndarray):
+        keys = self._keys(words.to_pylist())
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.words, self.counts = keys[order], words.take(pa.array(order)), counts[order]
+
+    @staticmethod
+    def _keys(words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(crc32, words), np.uint32, len(words))
+
+    def counts_of(self, words: list[bytes]) -> np.ndarray:
+        """The count of each word, 0 for those not found: of frequent words with equal keys, only the first is."""
+        if not len(self.keys):
+            return np.zeros(len(words), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, self._keys(words)), len(self.keys) - 1)
+        same = pc.equal(self.words.take(pa.array(at)), pa.array(words, pa.binary()))
+        return np.where(same.to_numpy(zero_copy_only=False), self.counts[at], 0)
+
+
 class Subwords:
     """Numbers subwords for the attention model: the most frequent ones by rank, all others as the last one."""
 
@@ -150,14 +184,8 @@ class TokenStream:
 
 def _texts(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Rows with the tokens of their texts in a row and the number of tokens of each, about ``most`` tokens at once."""
-    for b in batches:
-        texts = b.column("tokens").to_pylist()
-        ends = np.cumsum([len(t) // 2 for t in texts], dtype=np.int64)
-        i = 0
-        while i < len(texts):
-            j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + most, side="right")))
-            yield b.slice(i, j - i), np.frombuffer(b"".join(texts[i:j]), np.int16), np.diff(ends[i:j], prepend=ends[i - 1] if i else 0)
-            i = j
+    for rows, sizes in _slices(batches, "tokens", 2 * most):
+        yield rows, np.frombuffer(b"".join(rows.column("tokens").to_pylist()), np.int16), sizes // 2
 
 
 def _improve(texts: DataFrame, p: attention.Params, rate: float, tasks: int, passes: int) -> attention.Params:
@@ -225,18 +253,18 @@ def score_texts(docs: DataFrame, learn_from: Column, model: str, work: WorkDir)
     subwords = Subwords(subword_counts(known.filter(F.col("word") != END), model))
     common = known.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
     ends = known.filter(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    shared = docs.sparkSession.sparkContext.broadcast((dict(zip(common["word"].cast(pa.binary()).to_pylist(), common["n"].to_pylist())), subwords))
+    shared = docs.sparkSession.sparkContext.broadcast((FrequentWords(common["word"].cast(pa.binary()).combine_chunks(), common["n"].to_numpy()), subwords))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, subwords = shared.value
-        seen, stream, base = Vocabulary(), TokenStream(model, subwords), np.zeros(1)
+        frequent, subwords = shared.value
+        seen, stream, base = Vocabulary(SLOTS), TokenStream(model, subwords), np.zeros(1)
         for rows, text, ends_at in _portions(batches):
             if len(seen.words) > VOCABULARY:
-                seen, stream, base = Vocabulary(), TokenStream(model, subwords), np.zeros(1)
+                seen, stream, base = Vocabulary(SLOTS), TokenStream(model, subwords), np.zeros(1)
             numbers, words = _numbers(seen, text, ends_at)
             stream.learn(seen.words)
             # The base score of common words; others wait for their counts.
-            new = np.array([counts.get(w, 0) for w in seen.words[len(base) :]], np.float64)
+            new = frequent.counts_of(seen.words[len(base) :])
             base = np.append(base, np.where(new > 0, np.log10((new + 0.5) / scale), np.nan))
             own = np.repeat(np.arange(len(words)), words)
             part, rare = base[numbers], np.isnan(base[numbers])

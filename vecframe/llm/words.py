@@ -8,7 +8,6 @@ from vecframe.llm.chars import mix
 
 # A word of at most this many bytes fits into two integers together with its length, and so is told apart exactly.
 SHORT = 15
-_SLOTS = 20
 
 
 def spans(text: bytes, breaks: bytes = b" ") -> tuple[np.ndarray, np.ndarray]:
@@ -30,12 +29,13 @@ def _first(n: np.ndarray) -> np.ndarray:
 class Vocabulary:
     """Numbers words from 1 on in the order in which they are met; ``words`` leads back from a number to its word."""
 
-    def __init__(self):
+    def __init__(self, slots: int = 20):
         self.words: list[bytes] = [b""]
         self._number: dict[bytes, int] = {}
-        # Short words that were met lately, each in the slot of its hash.
-        self._seen = np.zeros((2, 1 << _SLOTS), np.uint64)
-        self._at = np.zeros(1 << _SLOTS, np.int64)
+        # Short words that were met lately, each in the slot of its hash; there are two to the power of ``slots``.
+        self._seen = np.zeros((2, 1 << slots), np.uint64)
+        self._at = np.zeros(1 << slots, np.int64)
+        self._shift = np.uint64(64 - slots)
 
     def numbers(self, text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The number of each word ``text[start:end]``; no word is empty."""
@@ -43,7 +43,7 @@ class Vocabulary:
         eight = np.ndarray((len(text) + 9,), "<u8", text + bytes(16), strides=(1,))  # the eight bytes from each place on
         head = eight[starts] & _first(size)
         tail = eight[starts + 8] & _first(np.clip(size - 8, 0, 7)) | np.minimum(size, 255).astype(np.uint64) << np.uint64(56)
-        slot = (mix(head ^ tail * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)).astype(np.int64)
+        slot = (mix(head ^ tail * np.uint64(0x9E3779B97F4A7C15)) >> self._shift).astype(np.int64)
         out = self._at[slot]
         rest = np.flatnonzero((self._seen[0][slot] != head) | (self._seen[1][slot] != tail) | (size > SHORT))
         numbers, known, words = [], self._number, self.words
